@@ -35,12 +35,10 @@ def max_sessions_per_day(span_ms: int) -> int:
     return math.ceil(MS_PER_DAY / span_ms)
 
 
-def sessionize(events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS) -> DataFrame:
-    """Split ``user, t, day`` event times into sessions.
+def assign_anchors(events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS) -> DataFrame:
+    """Adds ``start``, the anchor (epoch ms) of the session each event time falls in.
 
-    Returns ``user, day, start, end, hours``: ``start`` and ``end`` are epoch
-    milliseconds of the session's first and last event, ``hours`` the whole
-    hours between them, rounded down.  One row per session.
+    ``events`` needs ``user, t, day``; other columns are carried along.
     """
     span = int(round(max_span_hours * MS_PER_HOUR))
     if span <= 0:
@@ -48,7 +46,7 @@ def sessionize(events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS) ->
     n_anchors = max_sessions_per_day(span)
     w = Window.partitionBy("user", "day")
     t = F.col("t")
-    x = events.select("user", "day", "t").withColumn("a0", F.min(t).over(w))
+    x = events.withColumn("a0", F.min(t).over(w))
     for k in range(1, n_anchors):
         prev = F.col(f"a{k - 1}")
         x = x.withColumn(f"a{k}", F.min(F.when(t >= prev + span, t)).over(w))
@@ -57,7 +55,18 @@ def sessionize(events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS) ->
         *[F.when(t >= F.col(f"a{k}"), F.col(f"a{k}")) for k in range(n_anchors - 1, 0, -1)],
         F.col("a0"),
     )
-    sessions = x.groupBy("user", "day", anchor.alias("start")).agg(F.max(t).alias("end"))
+    return x.withColumn("start", anchor).drop(*[f"a{k}" for k in range(n_anchors)])
+
+
+def sessionize(events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS) -> DataFrame:
+    """Split ``user, t, day`` event times into sessions.
+
+    Returns ``user, day, start, end, hours``: ``start`` and ``end`` are epoch
+    milliseconds of the session's first and last event, ``hours`` the whole
+    hours between them, rounded down.  One row per session.
+    """
+    anchored = assign_anchors(events.select("user", "day", "t"), max_span_hours)
+    sessions = anchored.groupBy("user", "day", "start").agg(F.max("t").alias("end"))
     return sessions.withColumn("hours", whole_hours_between(F.col("start"), F.col("end")))
 
 
