@@ -71,7 +71,7 @@ def approx_top_users_by_events(events: DataFrame, n: int = 20) -> DataFrame:
     final merge.  Exact counts are within any approximation budget.
     """
     known = events.where(events["user"].isNotNull())
-    pairs = known.groupBy("user", "event_id").agg()
+    pairs = known.select("user", "event_id").distinct()
     per_user = pairs.groupBy("user").agg(F.count(F.lit(1)).cast("long").alias("estimated_events"))
     return per_user.orderBy(F.col("estimated_events").desc(), F.col("user")).limit(n)
 

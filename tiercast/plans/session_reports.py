@@ -154,3 +154,32 @@ def shared_events_daily_cohort_distribution_from_tables(spark: SparkSession, fol
 
 def shared_events_weekly_cohort_distribution_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_distribution(labelled_sessions(shared_event_times(spark, folder)), "week")
+
+
+def status_counts(labelled: DataFrame) -> DataFrame:
+    """``cohort_status, sessions``: sessions per tier, for tiers that occur."""
+    return labelled.groupBy("cohort_status").agg(F.count(F.lit(1)).cast("long").alias("sessions"))
+
+
+def status_counts_both_rules(sessions: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Sessions per tier under the all-time rule and under the trailing-window rule."""
+    from tiercast.functions.tiers import TIERS, classify_tier
+    from tiercast.operators.usage import running_usage, trailing_session_count
+
+    x = trailing_session_count(running_usage(sessions), lookback_days)
+    x = x.select(
+        classify_tier(F.col("running_sessions"), F.col("running_hours")).alias("all_time"),
+        classify_tier(F.col("trailing_sessions"), F.col("running_hours")).alias("trailing"),
+    )
+    tiers = x.sparkSession.createDataFrame([(t,) for t in TIERS], "cohort_status string")
+    counted = x.select(
+        F.explode(F.array(F.struct(F.col("all_time").alias("s"), F.lit(1).alias("a"), F.lit(0).alias("b")),
+                          F.struct(F.col("trailing").alias("s"), F.lit(0).alias("a"), F.lit(1).alias("b")))).alias("v")
+    ).groupBy(F.col("v.s").alias("cohort_status")).agg(
+        F.sum("v.a").cast("long").alias("all_time_sessions"), F.sum("v.b").cast("long").alias("trailing_sessions")
+    )
+    return tiers.join(F.broadcast(counted), "cohort_status", "left").select(
+        "cohort_status",
+        F.coalesce("all_time_sessions", F.lit(0)).cast("long").alias("all_time_sessions"),
+        F.coalesce("trailing_sessions", F.lit(0)).cast("long").alias("trailing_sessions"),
+    )

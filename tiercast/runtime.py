@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,14 +22,19 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate and output tables beneath it, so that results
-    survive the loss of any executor.  It must be set on the session.
+    Jobs checkpoint and write their tables beneath it, so that results
+    survive the loss of any executor.  On a cluster it must be set.  A
+    local-mode session without one (a laptop or a test run) gets a fresh
+    temporary folder, which is then also used for ``DataFrame.checkpoint``.
     """
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for job outputs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for job outputs")
+        value = tempfile.mkdtemp(prefix="tiercast-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
