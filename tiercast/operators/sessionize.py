@@ -35,16 +35,20 @@ def max_sessions_per_day(span_ms: int) -> int:
     return math.ceil(MS_PER_DAY / span_ms)
 
 
-def assign_anchors(events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS) -> DataFrame:
+def assign_anchors(
+    events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS, keys: tuple[str, ...] = ("user", "day")
+) -> DataFrame:
     """Adds ``start``, the anchor (epoch ms) of the session each event time falls in.
 
-    ``events`` needs ``user, t, day``; other columns are carried along.
+    ``events`` needs ``t`` and the grouping ``keys`` (a user-day by default;
+    callers may add keys, such as a version, that split a user-day further).
+    Other columns are carried along.
     """
     span = int(round(max_span_hours * MS_PER_HOUR))
     if span <= 0:
         raise ValueError("max_span_hours must be positive")
     n_anchors = max_sessions_per_day(span)
-    w = Window.partitionBy("user", "day")
+    w = Window.partitionBy(*keys)
     t = F.col("t")
     x = events.withColumn("a0", F.min(t).over(w))
     for k in range(1, n_anchors):
@@ -58,15 +62,18 @@ def assign_anchors(events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS
     return x.withColumn("start", anchor).drop(*[f"a{k}" for k in range(n_anchors)])
 
 
-def sessionize(events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS) -> DataFrame:
+def sessionize(
+    events: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS, keys: tuple[str, ...] = ("user", "day")
+) -> DataFrame:
     """Split ``user, t, day`` event times into sessions.
 
-    Returns ``user, day, start, end, hours``: ``start`` and ``end`` are epoch
-    milliseconds of the session's first and last event, ``hours`` the whole
-    hours between them, rounded down.  One row per session.
+    Returns ``user, day, start, end, hours`` (plus any extra ``keys``):
+    ``start`` and ``end`` are epoch milliseconds of the session's first and
+    last event, ``hours`` the whole hours between them, rounded down.  One
+    row per session.
     """
-    anchored = assign_anchors(events.select("user", "day", "t"), max_span_hours)
-    sessions = anchored.groupBy("user", "day", "start").agg(F.max("t").alias("end"))
+    anchored = assign_anchors(events.select(*keys, "t"), max_span_hours, keys)
+    sessions = anchored.groupBy(*keys, "start").agg(F.max("t").alias("end"))
     return sessions.withColumn("hours", whole_hours_between(F.col("start"), F.col("end")))
 
 

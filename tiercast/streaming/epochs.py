@@ -33,7 +33,8 @@ class EpochTable:
     def commits(self) -> list[dict]:
         if self._commits is None:
             try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
+                commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+                rows = commits.select(*COMMIT_SCHEMA.fieldNames()).collect()
                 self._commits = sorted((r.asDict() for r in rows), key=lambda r: r["epoch"])
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -52,7 +53,7 @@ class EpochTable:
         attempt = f"epoch-{epoch:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
         record = self.spark.createDataFrame([(epoch, attempt, high_water)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/{attempt}")
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/commit={attempt}")
         self.commits()
         self._commits.append({"epoch": epoch, "attempt": attempt, "high_water": high_water})
 
