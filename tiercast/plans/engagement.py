@@ -150,19 +150,29 @@ def carried_forward_daily_population(labelled: DataFrame) -> DataFrame:
     """
     daily = labelled.groupBy("user", "day").agg(F.max_by("cohort_status", "start").alias("status"))
     prev = F.lag("status").over(Window.partitionBy("user").orderBy("day"))
-    changes = daily.withColumn("prev", prev).where(F.col("prev").isNull() | (F.col("prev") != F.col("status")))
-    plus = changes.select("day", F.col("status").alias("tier"), F.lit(1).alias("delta"))
-    minus = changes.where(F.col("prev").isNotNull()).select("day", F.col("prev").alias("tier"), F.lit(-1).alias("delta"))
-    deltas = plus.unionByName(minus).groupBy("day").agg(
+    x = daily.withColumn("prev", prev)
+    changed = F.col("prev").isNull() | (F.col("prev") != F.col("status"))
+    # One row per user-day: +1 for the new tier and -1 for the old one on a
+    # change, a null tier otherwise (so every active day is present).
+    moves = F.array(
+        F.struct(F.when(changed, F.col("status")).alias("tier"), F.lit(1).alias("delta")),
+        F.struct(F.when(changed, F.col("prev")).alias("tier"), F.lit(-1).alias("delta")),
+    )
+    moved = x.select("day", F.inline(moves))
+    # Every active day appears in ``deltas`` (unchanged users add a null tier).
+    # Each active day then stands for itself and the inactive days up to the
+    # next one, so the running sums cover every date without a separate spine.
+    deltas = moved.groupBy("day").agg(
         *[F.sum(F.when(F.col("tier") == t, F.col("delta")).otherwise(0)).alias(t) for t in TIERS]
     )
-    span = labelled.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    spine = span.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("day"))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = spine.join(deltas, "day", "left")
+    by_day = Window.orderBy("day")
+    nxt = F.coalesce(F.lead("day").over(by_day) - 1, F.col("day"))
+    filled = deltas.withColumn("_last", nxt).select("*", F.explode(F.sequence(F.col("day"), F.col("_last"))).alias("date_day"))
+    running = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.col("date_day") == F.col("day")
     return filled.select(
-        day_to_date(F.col("day")).alias("date"),
-        *[F.sum(F.coalesce(F.col(t), F.lit(0))).over(running).cast("int").alias(c) for t, c in zip(TIERS, TIER_COLUMNS)],
+        day_to_date(F.col("date_day")).alias("date"),
+        *[F.sum(F.when(own, F.col(t)).otherwise(0)).over(running).cast("int").alias(c) for t, c in zip(TIERS, TIER_COLUMNS)],
     )
 
 

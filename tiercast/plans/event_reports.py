@@ -12,7 +12,7 @@ from tiercast.operators.events import event_times, project_events
 from tiercast.operators.sessionize import assign_anchors, session_table, sessionize
 from tiercast.operators.timeline import user_day_timeline
 from tiercast.operators.usage import running_usage, trailing_session_count
-from tiercast.operators.labels import label_sessions
+from tiercast.functions.tiers import classify_tier
 from tiercast.plans.session_reports import usage_event_times
 from tiercast.sources.tables import usage_events
 
@@ -156,22 +156,28 @@ def event_session_assignment_from_tables(spark: SparkSession, folder: str) -> Da
 def event_type_mix_by_cohort(events: DataFrame) -> DataFrame:
     """Events per (tier of their session, event type).
 
-    Events are first counted per (session, type) — at most a dozen rows per
-    session — and only those counts are joined to the session tiers, so the
-    join never sees a hot session's raw events.
+    Events are counted per (session, type) first — at most a dozen rows per
+    session — and the tiers are computed on those rows directly: the
+    session's number is the dense rank of its start within the user, and
+    running hours add each session's hours once.  One chain, no join back.
     """
     anchored = assign_anchors(first_delivery_times(events))
-    per_session = anchored.groupBy("user", "day", "start", "event_type").agg(F.count(F.lit(1)).alias("events"))
-    sessions = anchored.groupBy("user", "day", "start").agg(F.max("t").alias("end"))
-    sessions = sessions.withColumn("hours", whole_hours_between(F.col("start"), F.col("end")))
-    labelled = label_sessions(sessions).select("user", "day", "start", "cohort_status")
-    cond = (
-        per_session["user"].eqNullSafe(labelled["user"])
-        & (per_session["day"] == labelled["day"])
-        & (per_session["start"] == labelled["start"])
+    per_type = anchored.groupBy("user", "day", "start", "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.max("t").alias("last_t")
     )
-    joined = per_session.join(labelled, cond).select(labelled["cohort_status"], per_session["event_type"], per_session["events"])
-    return joined.groupBy("cohort_status", "event_type").agg(F.sum("events").cast("long").alias("events"))
+    session = Window.partitionBy("user", "start")
+    per_type = per_type.withColumn("end", F.max("last_t").over(session))
+    first_row = F.row_number().over(session.orderBy(F.col("event_type").asc_nulls_first())) == 1
+    hours = F.when(first_row, whole_hours_between(F.col("start"), F.col("end"))).otherwise(0)
+    through = Window.partitionBy("user").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    labelled = per_type.withColumn("_h", hours).select(
+        "event_type",
+        "events",
+        classify_tier(F.dense_rank().over(Window.partitionBy("user").orderBy("start")), F.sum("_h").over(through)).alias(
+            "cohort_status"
+        ),
+    )
+    return labelled.groupBy("cohort_status", "event_type").agg(F.sum("events").cast("long").alias("events"))
 
 
 def event_type_mix_by_cohort_from_tables(spark: SparkSession, folder: str) -> DataFrame:
