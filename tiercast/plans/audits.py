@@ -31,13 +31,37 @@ def session_hours_audit(records: DataFrame) -> DataFrame:
 
 
 def session_status_audit(records: DataFrame) -> DataFrame:
-    """Distinct rows whose label differs from the tier their own running totals give."""
+    """Distinct rows whose label differs from the tier their own running totals give.
+
+    Handed-over tables put no bound on one user's rows, so the running totals
+    are a two-level prefix sum rather than one window per user: rows are
+    bucketed by the UTC hour of their start (the bucket order agrees with the
+    row order), each (user, hour) gets its count and hour total, an exclusive
+    prefix over those small per-bucket rows gives each bucket's offset, and
+    the running values inside a bucket come from a window over that bucket
+    only.  No task ever holds more than one user-hour of rows.
+    """
     order = ["session_start_timestamp", "session_end_timestamp", "cohort_status", "session_active_time"]
-    w = Window.partitionBy("user").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = records.distinct()
-    recomputed = classify_tier(F.count(F.lit(1)).over(w), F.sum("session_active_time").over(w))
-    x = x.withColumn("recomputed_status", recomputed)
-    return x.where(~F.col("cohort_status").eqNullSafe(F.col("recomputed_status")))
+    rows = records.distinct().withColumn(
+        "_bucket", floordiv(F.unix_micros(F.col("session_start_timestamp")), MS_PER_HOUR * 1000)
+    )
+    per_bucket = rows.groupBy("user", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("session_active_time").alias("_h")
+    )
+    before = Window.partitionBy("user").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        F.col("user").alias("_user"),
+        F.col("_bucket").alias("_b"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
+        F.coalesce(F.sum("_h").over(before), F.lit(0)).alias("_h0"),
+    )
+    inside = Window.partitionBy("user", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = rows.withColumn("_n1", F.count(F.lit(1)).over(inside)).withColumn("_h1", F.sum("session_active_time").over(inside))
+    cond = running["user"].eqNullSafe(offsets["_user"]) & (running["_bucket"] == offsets["_b"])
+    joined = running.join(offsets, cond)
+    recomputed = classify_tier(F.col("_n0") + F.col("_n1"), F.col("_h0") + F.col("_h1"))
+    out = joined.withColumn("recomputed_status", recomputed)
+    return out.where(~F.col("cohort_status").eqNullSafe(F.col("recomputed_status"))).select(*records.columns, "recomputed_status")
 
 
 def cohort_status_validation_from_tables(spark: SparkSession, folder: str) -> DataFrame:
