@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.keys import normalized_key
 from tiercast.functions.timecols import MS_PER_DAY, epoch_millis, to_timestamp, utc_date, utc_day, whole_hours_between
 from tiercast.operators.dedup import first_deliveries
-from tiercast.operators.events import event_times, project_events
+from tiercast.operators.events import project_events
 from tiercast.operators.sessionize import assign_anchors, session_table, sessionize
 from tiercast.operators.timeline import user_day_timeline
 from tiercast.operators.usage import running_usage, trailing_session_count
