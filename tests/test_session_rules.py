@@ -158,3 +158,25 @@ def test_result_ignores_partitioning_and_repeats(spark):
     a = session_rows(session_information(event_times(base)))
     b = session_rows(session_information(event_times(base.union(base).repartition(5))))
     assert a == b
+
+
+def test_packed_latest_tier_matches_max_by_on_ties(spark):
+    """The packed hash-aggregate pick equals max_by over (end, start, label), ties and extreme times included."""
+    from pyspark.sql import functions as F
+
+    from tiercast.operators.reports import latest_status, latest_tier
+
+    first_ms = -62135596800000  # 0001-01-01T00:00:00Z
+    last_ms = 253402300799999  # 9999-12-31T23:59:59.999Z
+    rows = [
+        ("a", 1, 10, 20, "AU"), ("a", 1, 5, 20, "UPU"), ("a", 1, 10, 20, "EU"),   # equal ends and starts
+        ("a", 2, 0, 7, "PU"), ("a", 2, 0, 7, "PU"),                                 # repeated row
+        (None, 1, first_ms, first_ms, "EU"), (None, 1, first_ms, last_ms, "AU"),  # null user, extreme times
+        ("b", 3, last_ms, last_ms, "AU"), ("b", 3, last_ms - 1, last_ms, "PU"),
+        ("c", 4, -5, -1, "UPU"), ("c", 4, -9, -2, "AU"),                          # before the epoch
+    ]
+    df = spark.createDataFrame(rows, "user string, day int, start long, end long, cohort_status string")
+    packed = df.groupBy("user", "day").agg(latest_tier(F.col("cohort_status")).alias("s"))
+    plain = df.groupBy("user", "day").agg(latest_status().alias("s"))
+    assert sorted(packed.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert {(r["user"], r["s"]) for r in packed.collect()} == {("a", "EU"), ("a", "PU"), (None, "AU"), ("b", "AU"), ("c", "UPU")}

@@ -5,6 +5,11 @@ period, under the tier of their session there with the greatest end (ties:
 greatest start, then greatest label).  Both steps are hash aggregates with
 map-side partial aggregation, so a dominant user or period is pre-reduced
 before any shuffle; the final sort runs on one row per period.
+
+The "latest session" pick packs end, start and tier into one DECIMAL(38,0)
+and takes its maximum: a fixed-width buffer keeps the aggregate a hash
+aggregate, where ``max_by`` over a string or struct falls back to sorting
+every session of the partition.
 """
 
 from __future__ import annotations
@@ -32,12 +37,44 @@ def period_columns(period: str) -> list[Column]:
     raise ValueError(f"unknown period {period!r}; expected one of {PERIODS}")
 
 
+# Epoch milliseconds of any Spark timestamp (years 1 to 9999) plus this offset
+# are positive and below 2 * 10**15, so (end, start, tier) packs without overlap.
+_MILLIS_OFFSET = 10**15
+_END_WEIGHT = 10**17
+_DECIMAL = "decimal(38,0)"
+
+
+def _packed_millis(millis: Column) -> Column:
+    """Shifted epoch millis as DECIMAL(38,0); null becomes 0, below every time."""
+    return F.coalesce(millis.cast(_DECIMAL) + F.lit(_MILLIS_OFFSET + 1).cast(_DECIMAL), F.lit(0).cast(_DECIMAL))
+
+
 def latest_status(status: Column | None = None) -> Column:
-    """Aggregate: the status of the latest-ending session (ties: later start, greater label)."""
+    """Aggregate: the status of the latest-ending session (ties: later start, greater label).
+
+    Any label text is allowed; for labels known to be tier codes
+    ``latest_tier`` gives the same answer as a hash aggregate.
+    """
     status = F.col("cohort_status") if status is None else status
     return F.max_by(status, F.struct(F.col("end"), F.col("start"), status))
 
 
+def latest_tier(status: Column) -> Column:
+    """``latest_status`` for a status that is always one of the four codes.
+
+    The codes sort alphabetically in tier order, so the greater label is the
+    greater tier index, the last digit of the packed key.
+    """
+    index = F.array_position(F.array(*[F.lit(t) for t in TIERS]), status) - 1
+    key = (
+        _packed_millis(F.col("end")) * F.lit(_END_WEIGHT).cast(_DECIMAL)
+        + _packed_millis(F.col("start")) * F.lit(10).cast(_DECIMAL)
+        + index.cast(_DECIMAL)
+    )
+    latest = F.max(key)
+    return F.element_at(F.array(*[F.lit(t) for t in TIERS]), (latest % 10).cast("int") + 1)
+
+
 def latest_status_per_period(sessions: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
     """``keys..., user, cohort_status``: the status of the user's latest-ending session.
 
@@ -45,7 +82,7 @@ def latest_status_per_period(sessions: DataFrame, keys: list[str], *extra: Colum
     ``extra`` aggregates over the same groups are added after it.
     """
     status = checked_tier(F.col("cohort_status"))
-    return sessions.groupBy(*keys, "user").agg(latest_status(status).alias("cohort_status"), *extra)
+    return sessions.groupBy(*keys, "user").agg(latest_tier(status).alias("cohort_status"), *extra)
 
 
 def cohort_counts(latest: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,11 +91,13 @@ def cohort_counts(latest: DataFrame, keys: list[str]) -> DataFrame:
     return latest.groupBy(*keys).agg(*counts)
 
 
-def cohort_distribution(sessions: DataFrame, period: str = "day") -> DataFrame:
+def cohort_distribution(sessions: DataFrame, period: str = "day", ordered: bool = True) -> DataFrame:
     """The tier report of labelled sessions (``user, day, start, end, cohort_status``),
-    in ascending period order."""
+    in ascending period order unless ``ordered`` is false (for writers that
+    sort the rows themselves, which saves a range-partitioning pass)."""
     cols = period_columns(period)
     keyed = sessions.select("user", "start", "end", "cohort_status", *cols)
     keys = [c for c in keyed.columns if c not in ("user", "start", "end", "cohort_status")]
     latest = latest_status_per_period(keyed, keys)
-    return cohort_counts(latest, keys).orderBy(*keys)
+    counts = cohort_counts(latest, keys)
+    return counts.orderBy(*keys) if ordered else counts

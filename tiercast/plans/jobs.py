@@ -67,8 +67,8 @@ def cohort_report_job(lines: DataFrame, output_path: str, legacy_format: bool =
     event_feed_rejects(lines).write.mode("errorifexists").parquet(out[QUARANTINE_FOLDER])
     sessions = _checkpointed_sessions(event_times(load_event_feed(lines)))
     write_session_csv(sessions, out[SESSION_FOLDER], legacy_format)
-    write_report_csv(cohort_distribution(sessions, "day"), "date", out[DAILY_FOLDER])
-    write_report_csv(cohort_distribution(sessions, "week"), "month", out[WEEKLY_FOLDER])
+    write_report_csv(cohort_distribution(sessions, "day", ordered=False), "date", out[DAILY_FOLDER])
+    write_report_csv(cohort_distribution(sessions, "week", ordered=False), "month", out[WEEKLY_FOLDER])
     return out
 
 
