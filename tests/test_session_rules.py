@@ -180,3 +180,18 @@ def test_packed_latest_tier_matches_max_by_on_ties(spark):
     plain = df.groupBy("user", "day").agg(latest_status().alias("s"))
     assert sorted(packed.collect(), key=str) == sorted(plain.collect(), key=str)
     assert {(r["user"], r["s"]) for r in packed.collect()} == {("a", "EU"), ("a", "PU"), (None, "AU"), ("b", "AU"), ("c", "UPU")}
+
+
+def test_tier_at_latest_matches_max_by(spark):
+    """The packed long pick equals max_by where orders are distinct, before the epoch included."""
+    from pyspark.sql import functions as F
+
+    from tiercast.operators.reports import tier_at_latest
+
+    rows = [("a", -7, "UPU"), ("a", -3, "AU"), ("b", 0, "PU"), ("b", None, "UPU"), (None, 5, "EU"), (None, 9, "AU"),
+            ("c", 253402300799999, "PU"), ("c", -62135596800000, "UPU")]
+    df = spark.createDataFrame(rows, "user string, t long, cohort_status string")
+    packed = df.groupBy("user").agg(tier_at_latest(F.col("t"), F.col("cohort_status")).alias("s"))
+    plain = df.groupBy("user").agg(F.max_by("cohort_status", "t").alias("s"))
+    assert sorted(packed.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert {(r["user"], r["s"]) for r in packed.collect()} == {("a", "AU"), ("b", "PU"), (None, "AU"), ("c", "PU")}

@@ -75,6 +75,19 @@ def latest_tier(status: Column) -> Column:
     return F.element_at(F.array(*[F.lit(t) for t in TIERS]), (latest % 10).cast("int") + 1)
 
 
+def tier_at_latest(order: Column, status: Column) -> Column:
+    """Aggregate: the tier of the row with the greatest ``order`` (epoch millis;
+    ties: the greater tier), as a hash aggregate over ``order * 10 + tier index``.
+
+    ``status`` is checked to be one of the four codes; rows with a null
+    ``order`` are ignored, as ``max_by`` ignores them.
+    """
+    tiers = F.array(*[F.lit(t) for t in TIERS])
+    index = F.array_position(tiers, checked_tier(status)) - 1
+    latest = F.max(order.cast("long") * 10 + index)
+    return F.element_at(tiers, F.pmod(latest, F.lit(10)).cast("int") + 1)
+
+
 def latest_status_per_period(sessions: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
     """``keys..., user, cohort_status``: the status of the user's latest-ending session.
 

@@ -24,6 +24,7 @@ from tiercast.functions.timecols import (
     utc_hour,
 )
 from tiercast.operators.events import event_times
+from tiercast.operators.reports import tier_at_latest
 from tiercast.operators.usage import trailing_session_count
 from tiercast.operators.sessionize import session_table, sessionize
 from tiercast.plans.session_reports import labelled_sessions, usage_event_times
@@ -97,7 +98,7 @@ def user_engagement_summary(labelled: DataFrame) -> DataFrame:
         F.count_distinct("day").cast("int").alias("active_days"),
         to_timestamp(F.min("start")).alias("first_session_start"),
         to_timestamp(F.max("start")).alias("last_session_start"),
-        F.max_by("cohort_status", "start").alias("current_status"),
+        tier_at_latest(F.col("start"), F.col("cohort_status")).alias("current_status"),
     )
 
 
@@ -148,7 +149,7 @@ def carried_forward_daily_population(labelled: DataFrame) -> DataFrame:
     deltas (four tiers × dates) are summed cumulatively over a date spine,
     so the work grows with sessions, not with users × dates.
     """
-    daily = labelled.groupBy("user", "day").agg(F.max_by("cohort_status", "start").alias("status"))
+    daily = labelled.groupBy("user", "day").agg(tier_at_latest(F.col("start"), F.col("cohort_status")).alias("status"))
     prev = F.lag("status").over(Window.partitionBy("user").orderBy("day"))
     x = daily.withColumn("prev", prev)
     changed = F.col("prev").isNull() | (F.col("prev") != F.col("status"))

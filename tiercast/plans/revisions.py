@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.tiers import classify_tier
 from tiercast.functions.timecols import day_to_date, epoch_millis, utc_day
 from tiercast.operators.events import event_times
+from tiercast.operators.reports import tier_at_latest
 from tiercast.operators.sessionize import sessionize
 from tiercast.plans.session_reports import labelled_sessions
 from tiercast.sources.tables import usage_events
@@ -28,7 +29,7 @@ from tiercast.sources.tables import usage_events
 
 def _final_status(events: DataFrame) -> DataFrame:
     labelled = labelled_sessions(event_times(events))
-    per_day = labelled.groupBy("user", "day").agg(F.max_by("cohort_status", "end").alias("cohort_status"))
+    per_day = labelled.groupBy("user", "day").agg(tier_at_latest(F.col("end"), F.col("cohort_status")).alias("cohort_status"))
     return per_day.groupBy("day", "cohort_status").agg(F.count(F.lit(1)).alias("final_users"))
 
 
