@@ -1,4 +1,4 @@
-"""Daily tier counts as first published versus final.
+"""Daily and weekly tier counts as first published versus final.
 
 The counts for date D are first published from the rows that arrived by the
 end of D + 1 (ingested before D + 2 days, 00:00 UTC).  Instead of recomputing
@@ -11,15 +11,21 @@ of per-version deltas (a version adds its sessions and hours from its cut
 and hands over to the next version at that one's cut).  A user's published
 tier on D is the tier of their totals through D, which is the tier of D's
 latest-ending session.
+
+The weekly form is the same computation with every day replaced by the last
+day (Sunday) of its ISO week: week W is first published from the rows that
+arrived by the end of the Monday after it, a time's cut is the week of
+``max(day, first ingest day - 1)``, and a user counts in W under the tier of
+their latest-ending session that started in W.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.tiers import classify_tier
-from tiercast.functions.timecols import day_to_date, epoch_millis, utc_day
+from tiercast.functions.timecols import day_to_date, epoch_millis, iso_week, iso_year, utc_day
 from tiercast.operators.events import event_times
 from tiercast.operators.reports import tier_at_latest
 from tiercast.operators.sessionize import sessionize
@@ -27,19 +33,30 @@ from tiercast.plans.session_reports import labelled_sessions
 from tiercast.sources.tables import usage_events
 
 
-def _final_status(events: DataFrame) -> DataFrame:
+def _same_day(day: Column) -> Column:
+    return day
+
+
+def week_end_day(day: Column) -> Column:
+    """The Sunday ending the ISO week of a day number (1970-01-01, day 0, is a Thursday)."""
+    return day + 6 - F.pmod(day + 3, F.lit(7))
+
+
+def _final_status(events: DataFrame, period_end=_same_day) -> DataFrame:
     labelled = labelled_sessions(event_times(events))
-    per_day = labelled.groupBy("user", "day").agg(tier_at_latest(F.col("end"), F.col("cohort_status")).alias("cohort_status"))
-    return per_day.groupBy("day", "cohort_status").agg(F.count(F.lit(1)).alias("final_users"))
+    per_period = labelled.groupBy("user", period_end(F.col("day")).alias("day")).agg(
+        tier_at_latest(F.col("end"), F.col("cohort_status")).alias("cohort_status")
+    )
+    return per_period.groupBy("day", "cohort_status").agg(F.count(F.lit(1)).alias("final_users"))
 
 
-def _published_status(events: DataFrame) -> DataFrame:
+def _published_status(events: DataFrame, period_end=_same_day) -> DataFrame:
     t = epoch_millis(events["event_timestamp"], events.schema["event_timestamp"].dataType)
     arrived = utc_day(epoch_millis(events["ingested_at"], events.schema["ingested_at"].dataType))
     rows = events.select(events["user"].cast("string").alias("user"), t.alias("t"), arrived.alias("arrived"))
     rows = rows.withColumn("day", utc_day(F.col("t")))
     times = rows.groupBy("user", "day", "t").agg(F.min("arrived").alias("arrived"))
-    times = times.withColumn("cut", F.greatest(F.col("day"), F.col("arrived") - 1))
+    times = times.withColumn("cut", period_end(F.greatest(F.col("day"), F.col("arrived") - 1)))
 
     versions = times.select("user", "day", F.col("cut").alias("version")).distinct().alias("v")
     a = times.alias("a")
@@ -54,8 +71,9 @@ def _published_status(events: DataFrame) -> DataFrame:
     drops = per_version.where(F.col("next_version").isNotNull()).select(
         "user", F.col("next_version").alias("at"), (-F.col("n")).alias("n"), (-F.col("h")).alias("h"), F.lit(False).alias("query")
     )
-    queries = per_version.where(F.col("version") == F.col("day")).select(
-        "user", F.col("day").alias("at"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("h"), F.lit(True).alias("query")
+    # One totals query per user and period in which they have a session as first published.
+    queries = per_version.where(F.col("version") == period_end(F.col("day"))).select("user", "version").distinct().select(
+        "user", F.col("version").alias("at"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("h"), F.lit(True).alias("query")
     )
     through = Window.partitionBy("user").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
     totals = adds.unionByName(drops).unionByName(queries).select(
@@ -67,16 +85,37 @@ def _published_status(events: DataFrame) -> DataFrame:
     return published.groupBy("day", "cohort_status").agg(F.count(F.lit(1)).alias("published_users"))
 
 
-def late_arrival_report_revisions(events: DataFrame) -> DataFrame:
-    """``date, cohort_status, published_users, final_users`` where either is above 0."""
-    joined = _published_status(events).join(_final_status(events), ["day", "cohort_status"], "full")
+def _revisions(events: DataFrame, period_end) -> DataFrame:
+    """``day`` (the period's last day), ``cohort_status``, both counts, where either is above 0."""
+    joined = _published_status(events, period_end).join(_final_status(events, period_end), ["day", "cohort_status"], "full")
     return joined.select(
-        day_to_date(F.col("day")).alias("date"),
+        "day",
         "cohort_status",
         F.coalesce("published_users", F.lit(0)).cast("int").alias("published_users"),
         F.coalesce("final_users", F.lit(0)).cast("int").alias("final_users"),
     ).where((F.col("published_users") > 0) | (F.col("final_users") > 0))
 
 
+def late_arrival_report_revisions(events: DataFrame) -> DataFrame:
+    """``date, cohort_status, published_users, final_users`` where either is above 0."""
+    r = _revisions(events, _same_day)
+    return r.select(day_to_date(F.col("day")).alias("date"), "cohort_status", "published_users", "final_users")
+
+
+def late_arrival_report_revisions_weekly(events: DataFrame) -> DataFrame:
+    """``iso_year, week, cohort_status, published_users, final_users`` where either is above 0.
+
+    Week W is first published from the rows ingested before 00:00 UTC of the
+    Tuesday after it (the end of the next day after the week's Sunday).
+    """
+    r = _revisions(events, week_end_day)
+    sunday = day_to_date(F.col("day"))
+    return r.select(iso_year(sunday).alias("iso_year"), iso_week(sunday).alias("week"), "cohort_status", "published_users", "final_users")
+
+
 def late_arrival_report_revisions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return late_arrival_report_revisions(usage_events(spark, folder))
+
+
+def late_arrival_report_revisions_weekly_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return late_arrival_report_revisions_weekly(usage_events(spark, folder))
