@@ -27,9 +27,13 @@ def _keys(exchange: str) -> list[str]:
     return [re.sub(r"#\d+L?", "", k.strip()) for k in inner.split(",")]
 
 
-def test_session_table_shuffles_events_once_and_sessions_once(spark, sf001):
+def test_session_table_shuffles_distinct_times_then_sessions(spark, sf001):
+    """Event times are reduced to distinct (user, day, t) map-side, then gathered per
+    user-day (bounded by the milliseconds of a day, whatever the copies), then
+    only sessions cross the per-user exchange."""
     plan = _plan(session_reports.session_information_from_tables(spark, sf001))
-    assert [_keys(e) for e in _exchanges(plan)] == [["user", "day"], ["user"]]
+    assert [_keys(e) for e in _exchanges(plan)] == [["user", "day", "t"], ["user", "day"], ["user"]]
+    assert re.search(r"Keys \[3\]: \[user#\d+, day#\d+, t#\d+L\]", plan)
     assert "EvalPython" not in plan
     assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<user:string,event_timestamp:timestamp>"]
 
@@ -37,8 +41,8 @@ def test_session_table_shuffles_events_once_and_sessions_once(spark, sf001):
 def test_daily_report_adds_only_small_shuffles(spark, sf001):
     plan = _plan(session_reports.daily_cohort_distribution_from_tables(spark, sf001))
     keys = [_keys(e) for e in _exchanges(plan)]
-    assert keys[:2] == [["user", "day"], ["user"]]
-    assert all(k in (["date"], ["date ASC NULLS FIRST"]) for k in keys[2:])
+    assert keys[:3] == [["user", "day", "t"], ["user", "day"], ["user"]]
+    assert all(k in (["date"], ["date ASC NULLS FIRST"]) for k in keys[3:])
 
 
 def test_event_type_mix_is_one_chain(spark, sf001):

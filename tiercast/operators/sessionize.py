@@ -14,8 +14,10 @@ that partitioning without another exchange.  Each anchor is a whole-partition
 ``min`` over the user-day, which Spark's window operator streams from a
 spillable buffer; no user-day is ever materialised as an in-memory array.  A
 day holds at most ``ceil(24h / span)`` anchors (5 for the 5-hour rule), so
-the chain has that many window steps.  Repeated rows need no deduplication:
-``min`` and ``max`` ignore them.
+the chain has that many window steps.  ``sessionize`` reduces the input to
+distinct times first (partially, before the shuffle), so copies of one event
+never pile up in one task; ``assign_anchors`` keeps every row, since callers
+tag events with it.
 """
 
 from __future__ import annotations
@@ -72,7 +74,11 @@ def sessionize(
     last event, ``hours`` the whole hours between them, rounded down.  One
     row per session.
     """
-    anchored = assign_anchors(events.select(*keys, "t"), max_span_hours, keys)
+    # Distinct times first: a hash aggregate with map-side combining, so that
+    # repeated rows (however many copies of one event) shrink before any
+    # user-day is gathered into one task for the anchor windows.
+    times = events.select(*keys, "t").distinct()
+    anchored = assign_anchors(times, max_span_hours, keys)
     sessions = anchored.groupBy(*keys, "start").agg(F.max("t").alias("end"))
     return sessions.withColumn("hours", whole_hours_between(F.col("start"), F.col("end")))
 
