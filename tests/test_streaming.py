@@ -104,13 +104,58 @@ def test_landing_files_keep_line_numbers_and_bind_by_name(spark, tmp_path):
     assert [r.reason for r in rejects.read().collect()] == ["malformed"]
 
 
+def _session_set(df):
+    return sorted(((r.user, str(r.session_start_timestamp), str(r.session_end_timestamp), r.session_active_time)
+                   for r in df.collect()), key=str)
+
+
+# With a one-hour delay: batch 0 closes no day; batch 1 (high water 01-02 12:00)
+# closes 01-01; batch 2 (high water 01-03 01:00) closes 01-02, and its rows for
+# 01-01 arrive after that day closed and are dropped; 01-03 stays open.
+WATERMARKED_EXPECTED = [
+    (None, "2025-01-01 09:00:00", "2025-01-01 09:00:00", 0),
+    ("u1", "2025-01-01 00:00:00", "2025-01-01 04:00:00", 4),
+    ("u1", "2025-01-01 05:30:00", "2025-01-01 05:30:00", 0),
+    ("u1", "2025-01-02 10:00:00", "2025-01-02 10:00:00", 0),
+    ("u2", "2025-01-02 12:00:00", "2025-01-02 12:00:00", 0),
+]
+
+
 def test_watermarked_sessions_close_user_days(spark, tmp_path):
-    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     for k in range(3):
         _land(spark, landing, k)
-    query = start_watermarked_stream(_stream(spark, landing), out, ckpt, delay="1 hour")
+    query, sessions = start_watermarked_stream(_stream(spark, landing), state, ckpt, delay="1 hour")
+    query.awaitTermination()
+    assert _session_set(sessions.read()) == sorted(WATERMARKED_EXPECTED, key=str)
+
+
+def test_watermarked_sessions_restart_without_repeats(spark, tmp_path):
+    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    _land(spark, landing, 0)
+    _land(spark, landing, 1)
+    query, sessions = start_watermarked_stream(_stream(spark, landing), state, ckpt, delay="1 hour")
+    query.awaitTermination()
+    assert _session_set(sessions.read()) == sorted(WATERMARKED_EXPECTED[:3], key=str)
+    _land(spark, landing, 2)
+    query, sessions = start_watermarked_stream(_stream(spark, landing), state, ckpt, delay="1 hour")
+    query.awaitTermination()
+    assert _session_set(sessions.read()) == sorted(WATERMARKED_EXPECTED, key=str)
+
+
+def test_watermarked_closed_days_equal_batch_sessions(spark, tmp_path):
+    """Without late rows, every closed day's sessions equal the batch job's."""
+    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    # Made-up events arriving in time order, one landing batch per day.
+    days = [["2025-03-01 00:10", "2025-03-01 03:00", "2025-03-01 05:10", "2025-03-01 23:59:59.999"],
+            ["2025-03-02 00:00", "2025-03-02 04:59:59.999", "2025-03-02 05:00"],
+            ["2025-03-03 12:00"]]
+    for k, times in enumerate(days):
+        rows = [(k * 10 + n, "u1" if n % 2 else None, at(t), at(t)) for n, t in enumerate(times)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/batch={k}")
+        time.sleep(1.1)
+    query, sessions = start_watermarked_stream(_stream(spark, landing), state, ckpt, delay="1 hour")
     query.awaitTermination()
-    rows = spark.read.parquet(out).collect()
-    assert rows and all(r.session_start_timestamp <= r.session_end_timestamp for r in rows)
-    days = {(r.user, r.session_start_timestamp.date()) for r in rows}
-    assert ("u1", at("2025-01-01 00:00").date()) in days
+    closed = [(k * 10 + n, "u1" if n % 2 else None, at(t), at(t)) for k, times in enumerate(days[:2]) for n, t in enumerate(times)]
+    batch = session_information(event_times(spark.createDataFrame(closed, SCHEMA))).drop("cohort_status")
+    assert _session_set(sessions.read()) == _session_set(batch)

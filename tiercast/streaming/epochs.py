@@ -49,8 +49,17 @@ class EpochTable:
         marks = [c["high_water"] for c in self.commits() if c["high_water"] is not None]
         return max(marks) if marks else None
 
-    def append(self, epoch: int, rows: DataFrame, high_water=None) -> None:
-        attempt = f"epoch-{epoch:010d}-{uuid.uuid4().hex[:8]}"
+    @staticmethod
+    def new_attempt(epoch: int) -> str:
+        return f"epoch-{epoch:010d}-{uuid.uuid4().hex[:8]}"
+
+    def append(self, epoch: int, rows: DataFrame, high_water=None, attempt: str | None = None) -> None:
+        """Write ``rows`` as a new attempt folder, then the commit record naming it.
+
+        ``attempt`` (from ``new_attempt``) lets a caller write companion data
+        under the same name first; the commit publishes both.
+        """
+        attempt = attempt or self.new_attempt(epoch)
         rows.write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
         record = self.spark.createDataFrame([(epoch, attempt, high_water)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/commit={attempt}")
