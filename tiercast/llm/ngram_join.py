@@ -120,14 +120,17 @@ def set_links(entries: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
         return limit.reached(rest, F.col(f"{a}.n"), F.col(f"{b}.n"))
 
     one = F.struct("n", "doc", "at")
-    first = F.first(one).over(W.partitionBy("gram").orderBy("n", "doc"))
-    stars = entries.select(one.alias("x"), first.alias("y")).where((F.col("x.doc") != F.col("y.doc")) & possible("x", "y"))
+    in_list = W.partitionBy("gram").orderBy("n", "doc")
+    listed = entries.select("gram", one.alias("x"), F.first(one).over(in_list).alias("y"), F.lead("doc").over(in_list).alias("next"))
+    # Most rare n-grams stand in one document only and end here.
+    listed = listed.where((F.col("x.doc") != F.col("y.doc")) | F.col("next").isNotNull()).select("gram", "x", "y").checkpoint()
+    stars = listed.where((F.col("x.doc") != F.col("y.doc")) & possible("x", "y"))
     stars = stars.select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct().checkpoint()
     links = verified(stars, docs, limit).checkpoint()
 
     known = connected_components(links)
-    grouped = entries.join(known, entries["doc"] == known["node"], "left").select(
-        "gram", F.struct("n", "doc", "at", F.coalesce("component", "doc").alias("group")).alias("x")
+    grouped = listed.join(known, F.col("x.doc") == known["node"], "left").select(
+        "gram", F.struct("x.n", "x.doc", "x.at", F.coalesce("component", "x.doc").alias("group")).alias("x")
     )
     mixed = grouped.groupBy("gram").agg(F.min("x.group").alias("low"), F.max("x.group").alias("high")).where("low <> high").select("gram")
     open_lists = grouped.join(mixed, "gram").checkpoint()
