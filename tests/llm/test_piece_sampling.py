@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tiercast.llm.piece_sampling import PieceLattice, TextSampler, decode_pieces, read_model, sample_segmentations
+from tiercast.llm.piece_sampling import PieceLattice, TextSampler, decode_pieces, read_model, sample_segmentations, words_of
 
 
 @pytest.fixture(scope="module")
@@ -14,6 +14,7 @@ def lattice():
 def test_every_sample_is_distinct_and_decodes(lattice):
     rng = np.random.default_rng(1)
     for text in ["a", "the cat", " two  spaces ", "new\nline\tend", "é 😀 ▁ x", "q" * 3000, "word " * 400, "日本語のテキスト"]:
+        lattice.load({*words_of(text), *words_of("other words")})
         found = TextSampler(lattice, text, rng).sample(5)
         assert len({tuple(p) for p, _, _ in found}) == len(found) >= 1
         for pieces, log_prob, inclusion in found:
@@ -23,6 +24,7 @@ def test_every_sample_is_distinct_and_decodes(lattice):
 def test_samples_follow_the_model_without_replacement(lattice):
     """Frequencies of first and second draws against those computed from all segmentations."""
     rng, text, n = np.random.default_rng(2), "the", 4000
+    lattice.load(set(words_of(text)))
     everything = {tuple(p): np.exp(l) for p, l, _ in TextSampler(lattice, text, rng).sample(1000)}
     assert abs(sum(everything.values()) - 1) < 1e-3 and len(everything) == 8
     first, second = Counter(), Counter()

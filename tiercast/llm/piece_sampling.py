@@ -27,11 +27,18 @@ from pyspark.sql import functions as F
 from tiercast.sources.tables import read_table
 
 SPACE = "▁"
-LITERAL_SPACE_MARK = "\udc81"  # stands for a U+2581 of the text itself; no valid text holds a lone surrogate
-KEPT_NODES = 250_000
+# Lone surrogates, which no valid text holds: a U+2581 of the text itself, and the end of a word.
+LITERAL_SPACE_MARK, WORD_END = "\udc81", "\udc82"
+CODE_BITS = 21
+CHARS_AT_ONCE = 60_000
 SCHEMA = "doc_id bigint, sample int, pieces array<int>, log_prob double, log_inclusion double"
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words, each led by the mark of a space; one space before the text is implied."""
+    return [SPACE + part for part in text.replace(SPACE, LITERAL_SPACE_MARK).split(" ")] if text else []
+
+
 class PieceLattice:
     """Chains of piece probabilities for words, one row per character.
 
@@ -48,60 +55,76 @@ class PieceLattice:
         # The model ranks pieces instead of weighing them; frequencies fall about as one over the rank.
         ranked = sorted(normal, key=lambda i: -self.processor.get_score(i))
         total = sum(1 / (r + 1) for r in range(len(ranked)))
-        self.weight = {self.processor.id_to_piece(i): (i, 1 / (r + 1) / total) for r, i in enumerate(ranked)}
-        self.byte_weight = 1 / (size * total)
+        self.unknown_weight = (1 / (size * total)) ** 3
         self.first_byte = self.processor.piece_to_id("<0x00>")
-        self.longest = max(map(len, self.weight))
-        self.reset()
-
-    def reset(self) -> None:
-        self.start: dict[str, int] = {}
-        self.used = 0
-        self.cumulative = np.ones((KEPT_NODES, self.longest), np.float64)
-        self.piece = np.zeros((KEPT_NODES, self.longest), np.int32)
-
-    def node(self, word: str) -> int:
-        """The first node of ``word``, added when new."""
-        at = self.start.get(word)
-        return self.add(word) if at is None else at
-
-    def add(self, word: str) -> int:
-        n, at = len(word), self.used
-        if at + n > len(self.piece):
-            grow = max(n, len(self.piece))
-            self.cumulative = np.vstack([self.cumulative, np.ones((grow, self.longest), np.float64)])
-            self.piece = np.vstack([self.piece, np.zeros((grow, self.longest), np.int32)])
-        ahead = [0.0] * n + [1.0]  # rescaled backward sums, so long words do not underflow
-        scale = 1.0
-        for i in range(n - 1, -1, -1):
-            choices = []
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                found = self.weight.get(word[i:j])
-                if found:
-                    choices.append((j - i - 1, found[0], found[1] * ahead[j]))
-            if not choices or choices[0][0]:
-                choices.insert(0, (0, -ord(word[i]) - 1, self.byte_weight**3 * ahead[i + 1]))
-            total = sum(c[2] for c in choices)
-            if total < 1e-200:
-                scale = 1 / total if total else 1.0
-                ahead[i + 1 : i + 1 + self.longest] = [a * scale for a in ahead[i + 1 : i + 1 + self.longest]]
-                choices = [(j, p, w * scale) for j, p, w in choices]
-                total = sum(c[2] for c in choices) or 1.0
-            ahead[i] = total
-            reached, k = 0.0, 0
-            row = self.cumulative[at + i]
-            for j, piece, weight in choices:
-                row[k:j] = reached
-                reached += weight / total
-                row[j], k = reached, j + 1
-                self.piece[at + i, j] = piece
-            row[choices[-1][0] :] = 1.0
-        self.used += n
-        self.start[word] = at
-        return at
+        # A prefix tree: key (parent state, character) to state, and each state's piece and weight.
+        states, pieces, weights = {}, [0], [0.0]
+        self.longest = 1
+        for rank, i in enumerate(ranked):
+            text, state = self.processor.id_to_piece(i), 0
+            self.longest = max(self.longest, len(text))
+            for char in text:
+                key = state << CODE_BITS | ord(char)
+                state = states.get(key)
+                if state is None:
+                    state = states[key] = len(pieces)
+                    pieces.append(0), weights.append(0.0)
+            pieces[state], weights[state] = i, 1 / (rank + 1) / total
+        self.keys = np.array(sorted(states), np.int64)
+        self.child = np.array([states[k] for k in self.keys.tolist()], np.int64)
+        self.state_piece, self.state_weight = np.array(pieces, np.int32), np.array(weights)
+
+    def load(self, words: set[str]) -> None:
+        """Make the chains of ``words`` and forget earlier ones."""
+        ordered = sorted(words)
+        lengths = np.fromiter(map(len, ordered), np.int64, len(ordered)) + 1
+        first = np.cumsum(lengths) - lengths
+        self.start = dict(zip(ordered, first.tolist()))
+        codes = np.frombuffer("".join(w + WORD_END for w in ordered).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        weight, self.piece = self.matches(codes)
+        left = np.repeat(first + lengths - 1, lengths) - np.arange(len(codes))
+        self.cumulative = self.chains(weight, left)
+
+    def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight and id of the piece of each length at each character."""
+        weight, piece = np.zeros((len(codes), self.longest)), np.zeros((len(codes), self.longest), np.int32)
+        at, state = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        for j in range(self.longest):
+            inside = at + j < len(codes)
+            at, state = at[inside], state[inside]
+            key = state << CODE_BITS | codes[at + j]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[place] == key
+            at, state = at[known], self.child[place[known]]
+            weight[at, j], piece[at, j] = self.state_weight[state], self.state_piece[state]
+        bare = np.flatnonzero(weight[:, 0] == 0)
+        weight[bare, 0], piece[bare, 0] = self.unknown_weight, -codes[bare] - 1
+        return weight, piece
+
+    def chains(self, weight: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Backward sums over all words at once, from their last characters; ``left`` counts a word's characters from each on."""
+        out = np.ones_like(weight)
+        ahead = np.zeros(len(left) + self.longest + 1)
+        ahead[:-self.longest - 1][left == 0] = 1.0
+        order = np.argsort(left, kind="stable")
+        bounds = np.cumsum(np.bincount(left))
+        reach = np.arange(1, self.longest + 1)
+        for low, high in zip(bounds, bounds[1:]):
+            nodes = order[low:high]
+            ways = np.cumsum(weight[nodes] * ahead[nodes[:, None] + reach], 1)
+            total = ways[:, -1]
+            out[nodes] = ways / total[:, None]
+            ahead[nodes] = total
+            if total.min() < 1e-150:  # only ratios matter from here on
+                small = nodes[total < 1e-150]
+                ahead[small[:, None] + np.arange(self.longest + 1)] /= total[total < 1e-150][:, None]
+        return out
 
     def expand(self, pieces: np.ndarray) -> np.ndarray:
         """Ids with the characters that have no piece written as bytes."""
+        code = -pieces - 1
+        ascii_ = (code >= 0) & (code < 128)
+        pieces = np.where(ascii_, self.first_byte + code, pieces)
         if not (pieces < 0).any():
             return pieces
         out = []
@@ -112,12 +135,12 @@ class PieceLattice:
 
 
 class TextSampler:
-    """Segmentations of one text; a path is the arrays ``word``, ``node`` and ``width`` of its pieces."""
+    """Segmentations of one text whose words ``lattice`` has loaded; a path is the arrays ``word``, ``node`` and ``width`` of its pieces."""
 
     def __init__(self, lattice: PieceLattice, text: str, rng: np.random.Generator):
-        parts = [SPACE + p for p in text.replace(SPACE, LITERAL_SPACE_MARK).split(" ")] if text else []
+        parts = words_of(text)
         self.lattice, self.rng = lattice, rng
-        self.first = np.fromiter(map(lattice.node, parts), np.int64, len(parts))
+        self.first = np.fromiter(map(lattice.start.__getitem__, parts), np.int64, len(parts))
         self.end = self.first + np.fromiter(map(len, parts), np.int64, len(parts))
 
     def draw(self, word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,18 +230,25 @@ def sample_segmentations(docs: DataFrame, model: bytes, count: int = 2, seed: in
         lattice = PieceLattice(model)
         types = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64()]
         names = ["doc_id", "sample", "pieces", "log_prob", "log_inclusion"]
-        for batch in batches:
+
+        def sampled(texts: list[tuple[int | None, str]]) -> pa.RecordBatch:
+            lattice.load({word for _, text in texts for word in words_of(text)})
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if lattice.used > KEPT_NODES * 3 // 4:
-                    lattice.reset()
+            for doc_id, text in texts:
                 rng = np.random.default_rng(xxhash.xxh3_64_intdigest(f"{doc_id} {text}", seed=seed))
-                rows += [(doc_id, i, *sample) for i, sample in enumerate(TextSampler(lattice, text or "", rng).sample(count))]
-                if len(rows) >= 500:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                rows += [(doc_id, i, *sample) for i, sample in enumerate(TextSampler(lattice, text, rng).sample(count))]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+        for batch in batches:
+            held, chars = [], 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held.append((doc_id, text or ""))
+                chars += len(text or "")
+                if chars >= CHARS_AT_ONCE:
+                    yield sampled(held)
+                    held, chars = [], 0
+            if held:
+                yield sampled(held)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, SCHEMA)
 
