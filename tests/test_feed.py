@@ -42,6 +42,8 @@ def _ms(text):
         ("2025-03-01 10:61:00", None),
         ("2025-03-01T10:00:00", None),
         ("2025-03-01 10:00:00Z", None),
+        ("2025-03-01 10:00:00\n", None),
+        ("2025-03-01 10:00:00.5\r", None),
         ("01-03-2025 10:00:00", None),
         ("1740823200", None),
         ("2025-03-01 10:00:00.1234567", None),

@@ -45,10 +45,11 @@ def test_daily_report_adds_only_small_shuffles(spark, sf001):
     assert all(k in (["date"], ["date ASC NULLS FIRST"]) for k in keys[3:])
 
 
-def test_event_type_mix_is_one_chain(spark, sf001):
-    plan = _plan(event_reports.event_type_mix_by_cohort_from_tables(spark, sf001))
-    assert _scans(plan) == 1
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+def test_event_sessions_need_no_window_over_raw_events(spark, sf001):
+    for report in (event_reports.event_type_mix_by_cohort_from_tables, event_reports.event_session_assignment_from_tables):
+        plan = _plan(report(spark, sf001))
+        assert re.search(r"\) Window\nInput", plan)
+        assert not re.search(r"\) Window\nInput \[\d+\]: \[[^\]]*event_(id|type)", plan)
 
 
 def test_dedup_combines_before_the_shuffle(spark, sf001):
@@ -57,9 +58,10 @@ def test_dedup_combines_before_the_shuffle(spark, sf001):
     assert re.search(r"(Object)?HashAggregate.*\n.*\n.*Functions \[1\]: \[partial_min_by", plan) or "partial_min_by" in plan
 
 
-def test_range_report_filters_after_the_running_totals(spark, sf001):
+def test_range_report_pushes_only_its_last_date_to_the_scan(spark, sf001):
     plan = _plan(session_reports.daily_cohort_distribution_range_from_tables(spark, sf001))
-    assert "PushedFilters" not in plan and "Filter" in plan
+    pushed = re.findall(r"PushedFilters: (.*)", plan)
+    assert len(pushed) == 1 and "LessThan(event_timestamp,2026-02-01" in pushed[0] and "GreaterThan" not in pushed[0]
 
 
 def test_heavy_hitters_and_population_stay_on_the_jvm(spark, sf001):

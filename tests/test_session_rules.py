@@ -195,3 +195,11 @@ def test_tier_at_latest_matches_max_by(spark):
     plain = df.groupBy("user").agg(F.max_by("cohort_status", "t").alias("s"))
     assert sorted(packed.collect(), key=str) == sorted(plain.collect(), key=str)
     assert {(r["user"], r["s"]) for r in packed.collect()} == {("a", "AU"), ("b", "PU"), (None, "AU"), ("c", "PU")}
+
+
+def test_handed_over_sessions_of_any_year_are_reported(spark):
+    rows = [("u", at("1900-01-01 10:00"), at("1900-01-01 11:00"), 1, "PU"), ("u", at("1900-01-01 12:00"), at("1900-01-01 12:30"), 0, "AU"),
+            ("u", at("9999-12-31 10:00"), at("9999-12-31 11:00"), 1, "UPU")]
+    schema = "user string, session_start_timestamp timestamp, session_end_timestamp timestamp, session_active_time int, cohort_status string"
+    report = cohort_distribution(records_as_sessions(spark.createDataFrame(rows, schema)), "day")
+    assert [tuple(r)[1:] for r in report.orderBy("date").collect()] == [(1, 0, 0, 0), (0, 0, 0, 1)]

@@ -79,6 +79,17 @@ def test_dedup_stream_emits_each_event_once_with_its_first_delivery(spark, tmp_p
     assert normalized(got) == normalized(dedup_event_deliveries(_all(spark, 3)).collect())
 
 
+def test_dedup_stream_keeps_events_with_equal_or_older_arrival_times(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    same, older, later = "2025-01-05 00:00", "2025-01-01 00:00", "2025-01-09 00:00"
+    arrivals = [[(1, same), (2, same)], [(3, same), (4, older), (1, later)], [(5, older), (2, older), (6, same)]]
+    for k, rows in enumerate(arrivals):
+        _batch(spark, [(i, "u", "2025-01-01 00:00", g) for i, g in rows]).coalesce(1).write.parquet(f"{landing}/batch={k}")
+        query, table = start_dedup_stream(_stream(spark, landing), out, ckpt)
+        query.awaitTermination()
+    assert sorted(r.event_id for r in table.read().collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_landing_files_keep_line_numbers_and_bind_by_name(spark, tmp_path):
     # Made-up landing files; the second delivery repeats the first file.
     for delivery in ("d1", "d2"):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.timecols import MS_PER_DAY, utc_wall_clock
 
 # A valid event time: date, blank, clock time, optionally a dot and 1 to 6 ASCII digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Characters trimmed around a time text before it is tested: blank and tab.
 TIME_TRIM_CHARS = " \t"
 # Characters that force a comma-separated field into double quotes.
@@ -33,7 +33,7 @@ def parse_event_time_millis(text: Column) -> Column:
     hh = F.substring(s, 12, 2).cast("int")
     mi = F.substring(s, 15, 2).cast("int")
     ss = F.substring(s, 18, 2).cast("int")
-    frac = F.regexp_extract(s, r"\.([0-9]{1,6})$", 1)
+    frac = F.regexp_extract(s, r"\.([0-9]{1,6})\z", 1)
     millis = F.rpad(F.substring(frac, 1, 3), 3, "0").cast("int")
     ok = s.rlike(EVENT_TIME_PATTERN) & date.isNotNull() & (hh <= 23) & (mi <= 59) & (ss <= 59)
     value = (

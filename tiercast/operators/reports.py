@@ -37,16 +37,16 @@ def period_columns(period: str) -> list[Column]:
     raise ValueError(f"unknown period {period!r}; expected one of {PERIODS}")
 
 
-# Epoch milliseconds of any Spark timestamp (years 1 to 9999) plus this offset
-# are positive and below 2 * 10**15, so (end, start, tier) packs without overlap.
-_MILLIS_OFFSET = 10**15
-_END_WEIGHT = 10**17
+# Epoch milliseconds or microseconds of any Spark timestamp (years 1 to 9999) plus this
+# offset are positive and below 10**18, so (end, start, tier) packs without overlap.
+_TIME_OFFSET = 10**17
 _DECIMAL = "decimal(38,0)"
+_END_WEIGHT = "1" + "0" * 19
 
 
-def _packed_millis(millis: Column) -> Column:
-    """Shifted epoch millis as DECIMAL(38,0); null becomes 0, below every time."""
-    return F.coalesce(millis.cast(_DECIMAL) + F.lit(_MILLIS_OFFSET + 1).cast(_DECIMAL), F.lit(0).cast(_DECIMAL))
+def _packed_time(time: Column) -> Column:
+    """A shifted epoch time as DECIMAL(38,0); null becomes 0, below every time."""
+    return F.coalesce(time.cast(_DECIMAL) + F.lit(_TIME_OFFSET + 1).cast(_DECIMAL), F.lit(0).cast(_DECIMAL))
 
 
 def latest_status(status: Column | None = None) -> Column:
@@ -67,8 +67,8 @@ def latest_tier(status: Column) -> Column:
     """
     index = F.array_position(F.array(*[F.lit(t) for t in TIERS]), status) - 1
     key = (
-        _packed_millis(F.col("end")) * F.lit(_END_WEIGHT).cast(_DECIMAL)
-        + _packed_millis(F.col("start")) * F.lit(10).cast(_DECIMAL)
+        _packed_time(F.col("end")) * F.lit(_END_WEIGHT).cast(_DECIMAL)
+        + _packed_time(F.col("start")) * F.lit(10).cast(_DECIMAL)
         + index.cast(_DECIMAL)
     )
     latest = F.max(key)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.keys import normalized_key
-from tiercast.functions.timecols import MS_PER_DAY, epoch_millis, to_timestamp, utc_date, utc_day, whole_hours_between
+from tiercast.functions.timecols import MS_PER_DAY, epoch_millis, to_timestamp, utc_date, utc_day
 from tiercast.operators.dedup import first_deliveries
-from tiercast.operators.events import project_events
-from tiercast.operators.sessionize import assign_anchors, session_table, sessionize
+from tiercast.operators.events import event_times, project_events
+from tiercast.operators.sessionize import session_table, sessionize
 from tiercast.operators.timeline import user_day_timeline
 from tiercast.operators.usage import running_usage, trailing_session_count
-from tiercast.functions.tiers import classify_tier
-from tiercast.plans.session_reports import usage_event_times
+from tiercast.plans.session_reports import labelled_sessions, usage_event_times
 from tiercast.sources.tables import usage_events
 
 
@@ -133,15 +132,26 @@ def first_delivery_times(events: DataFrame) -> DataFrame:
     ).withColumn("day", utc_day(F.col("t")))
 
 
+def with_session_start(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Adds ``start``, the latest start in ``sessions`` at or before each event's ``t`` on its user-day.
+
+    A user-day has at most five sessions, so its starts fit one small row, and
+    the events of a dominant user-day can be spread over many tasks.
+    """
+    starts = sessions.groupBy(F.col("user").alias("_user"), F.col("day").alias("_day")).agg(F.collect_list("start").alias("_starts"))
+    joined = events.join(starts, F.col("user").eqNullSafe(F.col("_user")) & (F.col("day") == F.col("_day")))
+    start = F.array_max(F.filter("_starts", lambda s: s <= F.col("t")))
+    return joined.select(*events.columns, start.alias("start"))
+
+
 def event_session_assignment(events: DataFrame) -> DataFrame:
     """Each event's millisecond time and the start of the session containing it.
 
-    The anchor windows that define sessions also tag every event with its
-    anchor, so no range join between events and sessions is needed.  Every
-    event lies in exactly one session by construction.
+    Events are taken from their earliest delivery; sessions are those of all
+    deliveries, as in the session table.
     """
-    anchored = assign_anchors(first_delivery_times(events))
-    return anchored.select(
+    placed = with_session_start(first_delivery_times(events), sessionize(event_times(events)))
+    return placed.select(
         "event_id",
         "user",
         to_timestamp(F.col("t")).alias("event_ms"),
@@ -156,27 +166,15 @@ def event_session_assignment_from_tables(spark: SparkSession, folder: str) -> Da
 def event_type_mix_by_cohort(events: DataFrame) -> DataFrame:
     """Events per (tier of their session, event type).
 
-    Events are counted per (session, type) first — at most a dozen rows per
-    session — and the tiers are computed on those rows directly: the
-    session's number is the dense rank of its start within the user, and
-    running hours add each session's hours once.  One chain, no join back.
+    Events are counted per (session, type) first, at most a dozen rows per
+    session, and only those counts are joined to the session table's tiers.
     """
-    anchored = assign_anchors(first_delivery_times(events))
-    per_type = anchored.groupBy("user", "day", "start", "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.max("t").alias("last_t")
-    )
-    session = Window.partitionBy("user", "start")
-    per_type = per_type.withColumn("end", F.max("last_t").over(session))
-    first_row = F.row_number().over(session.orderBy(F.col("event_type").asc_nulls_first())) == 1
-    hours = F.when(first_row, whole_hours_between(F.col("start"), F.col("end"))).otherwise(0)
-    through = Window.partitionBy("user").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
-    labelled = per_type.withColumn("_h", hours).select(
-        "event_type",
-        "events",
-        classify_tier(F.dense_rank().over(Window.partitionBy("user").orderBy("start")), F.sum("_h").over(through)).alias(
-            "cohort_status"
-        ),
-    )
+    times = event_times(events)
+    placed = with_session_start(first_delivery_times(events), sessionize(times))
+    per_type = placed.groupBy("user", "start", "event_type").agg(F.count(F.lit(1)).alias("events"))
+    tiers = labelled_sessions(times).select(F.col("user").alias("_user"), F.col("start").alias("_start"), "cohort_status")
+    same_session = F.col("user").eqNullSafe(F.col("_user")) & (F.col("start") == F.col("_start"))
+    labelled = per_type.join(tiers, same_session)
     return labelled.groupBy("cohort_status", "event_type").agg(F.sum("events").cast("long").alias("events"))
 
 

@@ -119,9 +119,13 @@ RANGE_LAST_DATE = dt.date(2026, 1, 31)
 def daily_cohort_distribution_range_from_tables(
     spark: SparkSession, folder: str, first: dt.date = RANGE_FIRST_DATE, last: dt.date = RANGE_LAST_DATE
 ) -> DataFrame:
-    """Tiers are earned over the whole history; only the report rows are filtered,
-    after the running totals, so the date filter is applied to the small report."""
-    report = cohort_distribution(labelled_sessions(usage_event_times(spark, folder)), "day")
+    """Tiers are earned over the whole history up to ``last``, so the scan skips only later
+    events; the first date filters the small report, after the running totals."""
+    events = usage_events(spark, folder)
+    after = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    # Null times stay, so that they fail the run as they do in every report.
+    events = events.where(events["event_timestamp"].isNull() | (events["event_timestamp"] < F.lit(after)))
+    report = cohort_distribution(labelled_sessions(event_times(events)), "day")
     return in_date_range(report, first, last)
 
 

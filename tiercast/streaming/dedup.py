@@ -2,10 +2,11 @@
 
 Seen event ids live in the streaming aggregation's state store (keyed by
 event id, partitioned across the cluster and checkpointed), so a
-re-delivery weeks later is still recognised.  The aggregate keeps each
-event's earliest delivery; an epoch appends only the events whose earliest
-delivery is newer than everything earlier epochs emitted, which, with the
-stream read in arrival order, are exactly the events first seen in it.
+re-delivery weeks later is still recognised.  The state keeps the first and
+last micro-batch time at which an id was seen; an epoch appends the ids for
+which the two are equal, which are those first seen in it, whatever their
+arrival times are.  Of several deliveries in one micro-batch the earliest
+stands.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from tiercast.streaming.epochs import EpochTable
 def start_dedup_stream(events: DataFrame, output_root: str, checkpoint: str) -> tuple[StreamingQuery, EpochTable]:
     columns = events.columns
     others = [c for c in columns if c != "event_id"]
-    first = events.groupBy("event_id").agg(
+    seen = events.withColumn("_seen", F.current_timestamp())  # one value per micro-batch, kept for its replay
+    first = seen.groupBy("event_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in others]), F.col("ingested_at")).alias("_row"),
-        F.min("ingested_at").alias("_first"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
     )
     schema = events.select(*columns).schema
     table = EpochTable(events.sparkSession, output_root, schema)
@@ -30,11 +33,8 @@ def start_dedup_stream(events: DataFrame, output_root: str, checkpoint: str) ->
     def apply(batch: DataFrame, epoch: int) -> None:
         if table.is_committed(epoch):
             return
-        mark = table.high_water()
-        fresh = batch if mark is None else batch.where(F.col("_first") > F.lit(mark))
-        rows = fresh.select("event_id", *[F.col("_row")[c].alias(c) for c in others]).select(*columns)
-        top = fresh.agg(F.max("_first")).first()[0]
-        table.append(epoch, rows, top if top is not None and (mark is None or top > mark) else mark)
+        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        table.append(epoch, fresh.select("event_id", *[F.col("_row")[c].alias(c) for c in others]).select(*columns))
 
     query = (
         first.writeStream.outputMode("update")
