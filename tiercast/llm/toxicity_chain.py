@@ -84,18 +84,22 @@ class SampleFeatures:
 
     @classmethod
     def of(cls, texts: list[str]) -> SampleFeatures:
-        bags = []
-        for text in texts:
+        number: dict[str, int] = {}
+        rows, columns, counts = [], [], []
+        for i, text in enumerate(texts):
             bag = Counter()
             for word, n in Counter(text.split()).items():
                 for feature in word_features(word):
-                    bag[feature] += n
-            bags.append(bag)
-        documents = Counter(chain.from_iterable(bags))
-        column = {f: i for i, f in enumerate(sorted(f for f, n in documents.items() if n >= 5))}
-        cells = [(i, column[f], n) for i, bag in enumerate(bags) for f, n in bag.items() if f in column]
-        row, col, count = np.array(cells, dtype=np.int64).reshape(-1, 3).T
-        return cls(list(column), row, col, np.log1p(count))
+                    bag[number.setdefault(feature, len(number))] += n
+            rows.append(np.full(len(bag), i, np.int32))
+            columns.append(np.fromiter(bag.keys(), np.int32, len(bag)))
+            counts.append(np.fromiter(bag.values(), np.int32, len(bag)))
+        row, column, count = (np.concatenate([np.zeros(0, np.int32), *parts]) for parts in (rows, columns, counts))
+        common = np.bincount(column, minlength=len(number)) >= 5
+        place = np.cumsum(common) - 1
+        kept = common[column]
+        names = [name for name, use in zip(number, common) if use]
+        return cls(names, row[kept], place[column[kept]], np.log1p(count[kept]))
 
     def telling(self, rows: np.ndarray, y: np.ndarray, size: int) -> np.ndarray:
         """The columns whose share of documents differs most between the classes, in standard errors."""
@@ -186,7 +190,7 @@ def fitted_chain(spark: SparkSession, folder: str, sample_rows: int, sample_char
     return fit_chain([r.text for r in rows], np.array([(r.junk, r.toxic) for r in rows]).reshape(len(rows), 2))
 
 
-def document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 6000, sample_chars: int = 20_000) -> DataFrame:
+def document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 3000, sample_chars: int = 8000) -> DataFrame:
     """Probabilities of junk and of toxicity for every document, and the verdict ``toxic``.
 
     The chain is fitted on at most ``sample_rows`` labelled documents and
@@ -199,7 +203,7 @@ def document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 6000,
 
 
 def without_toxic_documents(
-    spark: SparkSession, docs: DataFrame, folder: str, sample_rows: int = 6000, sample_chars: int = 20_000
+    spark: SparkSession, docs: DataFrame, folder: str, sample_rows: int = 3000, sample_chars: int = 8000
 ) -> DataFrame:
     """The rows of ``docs`` that the chain does not hold to be toxic, with their columns unchanged."""
     model = fitted_chain(spark, folder, sample_rows, sample_chars)
