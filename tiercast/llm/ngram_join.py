@@ -9,8 +9,9 @@ large the overlap can still be, and pairs below the required size go.  For the
 pairs left, the second block counts the whole overlap.
 
 Documents with equal sets are one row.  The first block starts with one
-partner per n-gram, the list's smallest set; documents thereby linked need no
-further comparison, which keeps large groups of near copies linear.
+partner per n-gram, the list's smallest set, and then some others; documents
+thereby linked need no further comparison, which keeps large groups of near
+copies linear.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from tiercast.runtime import shared_dir
 from tiercast.sources.tables import read_table
 
 SLOT_BITS = 16
+OTHER_PARTNERS = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,18 +130,29 @@ def set_links(entries: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
     stars = stars.select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct().checkpoint()
     links = verified(stars, docs, limit).checkpoint()
 
-    known = connected_components(links)
-    grouped = listed.join(known, F.col("x.doc") == known["node"], "left").select(
-        "gram", F.struct("x.n", "x.doc", "x.at", F.coalesce("component", "x.doc").alias("group")).alias("x")
-    )
-    mixed = grouped.groupBy("gram").agg(F.min("x.group").alias("low"), F.max("x.group").alias("high")).where("low <> high").select("gram")
-    open_lists = grouped.join(mixed, "gram").checkpoint()
-    x, y = open_lists.alias("l"), open_lists.select("gram", F.col("x").alias("y")).alias("r")
-    rest = x.join(y, (F.col("l.gram") == F.col("r.gram")) & (F.col("x.doc") < F.col("y.doc")) & (F.col("x.group") != F.col("y.group")) & possible("x", "y"))
-    rest = rest.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+    def grouped(links: DataFrame) -> DataFrame:
+        known = connected_components(links)
+        rows = listed.join(known, F.col("x.doc") == known["node"], "left")
+        return rows.select("gram", F.struct("x.n", "x.doc", "x.at", F.coalesce("component", "x.doc").alias("group")).alias("x"))
+
+    def untried(pairs: DataFrame, tried: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+        return pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
+
+    # Heavily edited copies may miss the first partner, so each gets several others before all are compared.
+    apart = F.col("x.group") != F.col("y.group")
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = rest.join(tried, ["a", "b"], "left_anti").checkpoint()
-    return links.union(verified(rest, docs, limit))
+    order = F.xxhash64("x.doc", F.pmod("gram", F.lit(OTHER_PARTNERS)))
+    other = grouped(links).withColumn("y", F.first("x").over(W.partitionBy("gram").orderBy(order, "x.doc")))
+    second = untried(other.where(apart & possible("x", "y")), tried)
+    links = links.union(verified(second, docs, limit)).checkpoint()
+
+    left = grouped(links)
+    mixed = left.groupBy("gram").agg(F.min("x.group").alias("low"), F.max("x.group").alias("high")).where("low <> high").select("gram")
+    open_lists = left.join(mixed, "gram").checkpoint()
+    x, y = open_lists.alias("l"), open_lists.select("gram", F.col("x").alias("y")).alias("r")
+    rest = x.join(y, (F.col("l.gram") == F.col("r.gram")) & (F.col("x.doc") < F.col("y.doc")) & apart & possible("x", "y"))
+    return links.union(verified(untried(rest, tried.union(second)), docs, limit))
 
 
 def ngram_components(docs: DataFrame, limit: Limit = Limit()) -> DataFrame:
