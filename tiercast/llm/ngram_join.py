@@ -5,11 +5,12 @@ product with its own transpose counts the n-grams each two documents share.
 The product runs in two blocks of columns.  The first holds, for each
 document, only its rarest n-grams: as many as any partner above the limit
 must touch.  From the place of a shared n-gram and the set sizes follows how
-large the overlap can still be, and pairs below the required size go.  For the
-pairs left, the second block counts the whole overlap.
+large the overlap can still be, and pairs below the required size go, as do
+those whose short parity sketches differ in too many slots.  For the pairs
+left, the second block counts the whole overlap.
 
 Documents with equal sets are one row.  The first block starts with one
-partner per n-gram, the list's smallest set, and then some others; documents
+partner per n-gram, the list's smallest set, and then another; documents
 thereby linked need no further comparison, which keeps large groups of near
 copies linear.
 """
@@ -31,7 +32,7 @@ from tiercast.runtime import shared_dir
 from tiercast.sources.tables import read_table
 
 SLOT_BITS = 16
-OTHER_PARTNERS = 8
+SKETCH_SLOTS = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,17 +102,31 @@ def ngram_sets(docs: DataFrame, schema: str, fields: Callable[[np.ndarray], tupl
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(make, f"doc_id bigint, {schema}")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole n-gram sets reach the limit."""
-    named = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = docs.join(named, docs["doc_id"] == named["a"], "left_semi")
-    sets = ngram_sets(texts, "grams array<bigint>", lambda h: (h.view(np.int64),), limit.ngram_words)
-    sets = sets.dropDuplicates(["doc_id"]).checkpoint()
-    left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("right"))
-    both = pairs.join(left, "a").join(right, "b")
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of ``hashes`` falls into each of the slots, 64 slots to a number.
+
+    The sketches of two sets differ in no more slots than the sets have
+    elements of their own, which bounds their overlap from above.
+    """
+    odd = np.bincount((hashes % np.uint64(SKETCH_SLOTS)).astype(np.int64), minlength=SKETCH_SLOTS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def sketches_allow(a: Column, b: Column, limit: Limit) -> Column:
+    """Whether sets ``a`` and ``b`` (``n``, ``sketch``) may reach the limit."""
+    apart = sum(F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_SLOTS // 64))
+    return limit.reached((a["n"] + b["n"] - apart) / 2, a["n"], b["n"])
+
+
+def verified(pairs: DataFrame, sets: DataFrame, limit: Limit) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose whole n-gram sets (``doc_id``, ``about``, ``grams``) reach the limit."""
+    about = sets.select("doc_id", "about")
+    near = pairs.join(about.toDF("a", "left"), "a").join(about.toDF("b", "right"), "b")
+    near = near.where(sketches_allow(F.col("left"), F.col("right"), limit)).select("a", "b").distinct()
+    grams = sets.select("doc_id", "grams")
+    both = near.join(grams.toDF("a", "left"), "a").join(grams.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
-    return both.where(limit.reached(shared, F.size("left"), F.size("right"))).select("a", "b")
+    return both.where(limit.reached(shared, F.size("left"), F.size("right"))).select("a", "b").distinct().checkpoint()
 
 
 def set_links(entries: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
@@ -126,33 +141,37 @@ def set_links(entries: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
     listed = entries.select("gram", one.alias("x"), F.first(one).over(in_list).alias("y"), F.lead("doc").over(in_list).alias("next"))
     # Most rare n-grams stand in one document only and end here.
     listed = listed.where((F.col("x.doc") != F.col("y.doc")) | F.col("next").isNotNull()).select("gram", "x", "y").checkpoint()
+
+    def describe(hashes: np.ndarray) -> tuple:
+        return len(hashes), parity_sketch(hashes), hashes.view(np.int64)
+
+    texts = docs.join(listed.select("x.doc").distinct(), F.col("doc_id") == F.col("doc"), "left_semi")
+    sets = ngram_sets(texts, "n bigint, sketch array<bigint>, grams array<bigint>", describe, limit.ngram_words)
+    sets = sets.dropDuplicates(["doc_id", "grams"]).select("doc_id", F.struct("n", "sketch").alias("about"), "grams").checkpoint()
+
     stars = listed.where((F.col("x.doc") != F.col("y.doc")) & possible("x", "y"))
-    stars = stars.select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct().checkpoint()
-    links = verified(stars, docs, limit).checkpoint()
+    links = verified(stars.select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct(), sets, limit)
 
     def grouped(links: DataFrame) -> DataFrame:
         known = connected_components(links)
         rows = listed.join(known, F.col("x.doc") == known["node"], "left")
         return rows.select("gram", F.struct("x.n", "x.doc", "x.at", F.coalesce("component", "x.doc").alias("group")).alias("x"))
 
-    def untried(pairs: DataFrame, tried: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
-        return pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
-
-    # Heavily edited copies may miss the first partner, so each gets several others before all are compared.
+    # Heavily edited copies may miss the first partner, so each tries another per n-gram before all are compared.
     apart = F.col("x.group") != F.col("y.group")
-    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    order = F.xxhash64("x.doc", F.pmod("gram", F.lit(OTHER_PARTNERS)))
+    order = F.xxhash64("x.doc", "gram")
     other = grouped(links).withColumn("y", F.first("x").over(W.partitionBy("gram").orderBy(order, "x.doc")))
-    second = untried(other.where(apart & possible("x", "y")), tried)
-    links = links.union(verified(second, docs, limit)).checkpoint()
+    pairs = other.where(apart & possible("x", "y")).select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+    links = links.union(verified(pairs.distinct(), sets, limit))
 
     left = grouped(links)
     mixed = left.groupBy("gram").agg(F.min("x.group").alias("low"), F.max("x.group").alias("high")).where("low <> high").select("gram")
-    open_lists = left.join(mixed, "gram").checkpoint()
-    x, y = open_lists.alias("l"), open_lists.select("gram", F.col("x").alias("y")).alias("r")
-    rest = x.join(y, (F.col("l.gram") == F.col("r.gram")) & (F.col("x.doc") < F.col("y.doc")) & apart & possible("x", "y"))
-    return links.union(verified(untried(rest, tried.union(second)), docs, limit))
+    about = sets.select("doc_id", "about")
+    open_lists = left.join(mixed, "gram").join(about, F.col("x.doc") == F.col("doc_id")).select("gram", "x", "about").checkpoint()
+    x, y = open_lists.alias("l"), open_lists.toDF("gram", "y", "about").alias("r")
+    near = apart & possible("x", "y") & sketches_allow(F.col("l.about"), F.col("r.about"), limit)
+    rest = x.join(y, (F.col("l.gram") == F.col("r.gram")) & (F.col("x.doc") < F.col("y.doc")) & near)
+    return links.union(verified(rest.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct(), sets, limit))
 
 
 def ngram_components(docs: DataFrame, limit: Limit = Limit()) -> DataFrame:
