@@ -33,6 +33,7 @@ from tiercast.sources.tables import read_table
 
 SLOT_BITS = 16
 SKETCH_SLOTS = 1024
+BROADCAST_PAIRS = 100_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,19 +119,26 @@ def sketches_allow(a: Column, b: Column, limit: Limit) -> Column:
     return limit.reached((a["n"] + b["n"] - apart) / 2, a["n"], b["n"])
 
 
-def verified(pairs: DataFrame, sets: DataFrame, limit: Limit) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole n-gram sets (``doc_id``, ``about``, ``grams``) reach the limit."""
-    about = sets.select("doc_id", "about")
+def verified(pairs: DataFrame, about: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose whole n-gram sets reach the limit; ``about`` has each set's size and sketch."""
     near = pairs.join(about.toDF("a", "left"), "a").join(about.toDF("b", "right"), "b")
-    near = near.where(sketches_allow(F.col("left"), F.col("right"), limit)).select("a", "b").distinct()
-    grams = sets.select("doc_id", "grams")
-    both = near.join(grams.toDF("a", "left"), "a").join(grams.toDF("b", "right"), "b")
+    near = near.where(sketches_allow(F.col("left"), F.col("right"), limit)).select("a", "b").distinct().checkpoint()
+    named = near.select("a").union(near.select("b")).distinct()
+    if near.count() <= BROADCAST_PAIRS:  # at most two ids each; beyond that the texts are shuffled
+        named = F.broadcast(named)
+    texts = docs.join(named, docs["doc_id"] == named["a"], "left_semi")
+    sets = ngram_sets(texts, "grams array<bigint>", lambda h: (h.view(np.int64),), limit.ngram_words)
+    sets = sets.dropDuplicates(["doc_id", "grams"]).checkpoint()
+    both = near.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(limit.reached(shared, F.size("left"), F.size("right"))).select("a", "b").distinct().checkpoint()
 
 
-def set_links(entries: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
-    """Links that connect all sets of ``entries`` (``gram``, ``at``, ``doc``, ``n``) that reach the limit."""
+def set_links(entries: DataFrame, about: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
+    """Links that connect all sets of ``entries`` (``gram``, ``at``, ``doc``, ``n``) that reach the limit.
+
+    ``about`` holds each set's ``doc_id`` and ``about`` (``n``, ``sketch``).
+    """
 
     def possible(a: str, b: str) -> Column:
         rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
@@ -142,15 +150,8 @@ def set_links(entries: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
     # Most rare n-grams stand in one document only and end here.
     listed = listed.where((F.col("x.doc") != F.col("y.doc")) | F.col("next").isNotNull()).select("gram", "x", "y").checkpoint()
 
-    def describe(hashes: np.ndarray) -> tuple:
-        return len(hashes), parity_sketch(hashes), hashes.view(np.int64)
-
-    texts = docs.join(listed.select("x.doc").distinct(), F.col("doc_id") == F.col("doc"), "left_semi")
-    sets = ngram_sets(texts, "n bigint, sketch array<bigint>, grams array<bigint>", describe, limit.ngram_words)
-    sets = sets.dropDuplicates(["doc_id", "grams"]).select("doc_id", F.struct("n", "sketch").alias("about"), "grams").checkpoint()
-
     stars = listed.where((F.col("x.doc") != F.col("y.doc")) & possible("x", "y"))
-    links = verified(stars.select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct(), sets, limit)
+    links = verified(stars.select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct(), about, docs, limit)
 
     def grouped(links: DataFrame) -> DataFrame:
         known = connected_components(links)
@@ -162,16 +163,15 @@ def set_links(entries: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
     order = F.xxhash64("x.doc", "gram")
     other = grouped(links).withColumn("y", F.first("x").over(W.partitionBy("gram").orderBy(order, "x.doc")))
     pairs = other.where(apart & possible("x", "y")).select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-    links = links.union(verified(pairs.distinct(), sets, limit))
+    links = links.union(verified(pairs.distinct(), about, docs, limit))
 
     left = grouped(links)
     mixed = left.groupBy("gram").agg(F.min("x.group").alias("low"), F.max("x.group").alias("high")).where("low <> high").select("gram")
-    about = sets.select("doc_id", "about")
     open_lists = left.join(mixed, "gram").join(about, F.col("x.doc") == F.col("doc_id")).select("gram", "x", "about").checkpoint()
     x, y = open_lists.alias("l"), open_lists.toDF("gram", "y", "about").alias("r")
     near = apart & possible("x", "y") & sketches_allow(F.col("l.about"), F.col("r.about"), limit)
     rest = x.join(y, (F.col("l.gram") == F.col("r.gram")) & (F.col("x.doc") < F.col("y.doc")) & near)
-    return links.union(verified(rest.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct(), sets, limit))
+    return links.union(verified(rest.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct(), about, docs, limit))
 
 
 def ngram_components(docs: DataFrame, limit: Limit = Limit()) -> DataFrame:
@@ -189,13 +189,14 @@ def ngram_components(docs: DataFrame, limit: Limit = Limit()) -> DataFrame:
     def describe(hashes: np.ndarray) -> tuple:
         n = len(hashes)
         order = np.argsort(frequency[hashes >> np.uint64(64 - SLOT_BITS)], kind="stable")[: limit.leading(n) if n else 0]
-        return n, xxhash.xxh3_128_digest(hashes.tobytes()) if n else None, hashes[order].view(np.int64)
+        return n, xxhash.xxh3_128_digest(hashes.tobytes()) if n else None, parity_sketch(hashes), hashes[order].view(np.int64)
 
-    rows = ngram_sets(docs, "n bigint, signature binary, leading array<bigint>", describe, limit.ngram_words).checkpoint()
+    rows = ngram_sets(docs, "n bigint, signature binary, sketch array<bigint>, leading array<bigint>", describe, limit.ngram_words).checkpoint()
     classes = rows.where("n > 0 and doc_id is not null").groupBy("signature").agg(F.min("doc_id").alias("doc"))
     leading = rows.join(classes, (rows["doc_id"] == classes["doc"]) & (rows["signature"] == classes["signature"]), "left_semi")
     entries = leading.select(F.posexplode("leading").alias("at", "gram"), F.col("doc_id").alias("doc"), F.col("n").cast("int").alias("n"))
-    links = set_links(entries, docs, limit)
+    about = leading.select("doc_id", F.struct("n", "sketch").alias("about")).distinct().checkpoint()
+    links = set_links(entries, about, docs, limit)
     copies = rows.join(classes, "signature").where("doc_id <> doc").select(F.col("doc").alias("a"), F.col("doc_id").alias("b"))
     found = connected_components(links.union(copies))
     return rows.join(found, rows["doc_id"] == found["node"], "left").select(
