@@ -59,3 +59,19 @@ def test_filter_keeps_whole_rows(spark):
     docs = spark.createDataFrame([(1, text, "s"), (2, "short", "s"), (None, text, None)], "doc_id long, text string, failures string")
     out = passing_documents(spark, docs, "")
     assert out.columns == docs.columns and sorted(out.collect(), key=str) == sorted([docs.collect()[0], docs.collect()[2]], key=str)
+
+
+def test_repeated_lines_count_by_their_length(spark):
+    short_twice = "\n".join([" ".join(f"a{i}" for i in range(40)), "read more", "read more"])
+    mostly_repeated = "\n".join([" ".join(f"word{i}" for i in range(7))] * 2 + ["one two three four five six seven eight"])
+    docs = spark.createDataFrame([(1, short_twice), (2, mostly_repeated)], "doc_id long, text string")
+    assert [r.doc_id for r in passing_documents(spark, docs, "").collect()] == [1]
+    out = {r.doc_id: r for r in rule_ledger(docs).collect()}
+    assert (out[1].n_dup_line_chars, out[1].n_line_chars) == (9, len(short_twice) - 2)
+    assert out[2].failures & BIT["repeated_line_text"]
+
+
+def test_web_policy_keeps_every_good_document(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1")
+    good = judged_documents(spark, sf001).join(labels, "doc_id").where("not base_failed")
+    assert good.count() > 0 and good.where("not kept").count() == 0

@@ -25,12 +25,15 @@ RULES = [
     ("symbols", "10 * n_symbols > 3 * n_words"),
     ("repeated_lines", "100 * n_dup_lines > 30 * n_lines"),
     ("capitals", "10 * n_capitals > 6 * word_chars"),
+    ("repeated_line_text", "100 * n_dup_line_chars > 30 * n_line_chars"),
 ]
 BIT = {name: 1 << i for i, (name, _) in enumerate(RULES)}
 
 POLICIES = {
     "base": BIT["few_words"] | BIT["repeated_passages"],
-    "web_v1": sum(BIT.values()),
+    "web_v1": BIT["few_words"] | BIT["repeated_passages"] | BIT["symbols"] | BIT["repeated_lines"] | BIT["capitals"],
+    # Weighs repeated lines by their length: a short line that comes twice does not condemn a text of few lines.
+    "web_v2": BIT["few_words"] | BIT["repeated_passages"] | BIT["symbols"] | BIT["repeated_line_text"] | BIT["capitals"],
 }
 
 
@@ -70,6 +73,7 @@ def repeated_window_words(words: Column) -> Column:
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` of ``doc_id`` and ``text`` with a struct ``measured`` of the text's figures."""
     text = F.coalesce("text", F.lit(""))
+    chars = lambda lines: F.length(F.array_join(lines, "")).cast("bigint")
 
     def figures(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\x0b\f\r", "")) > 0)
@@ -77,7 +81,9 @@ def measured(docs: DataFrame) -> DataFrame:
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("bigint").alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-            bind(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))).alias("lines"),
+            bind(lines, lambda x: bind(F.array_distinct(x), lambda once: F.struct(
+                F.size(x).alias("n"), F.size(once).alias("distinct"), chars(x).alias("chars"), chars(once).alias("distinct_chars"),
+            ))).alias("lines"),
             F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("bigint").alias("n_capitals"),
             repeated_window_words(words).alias("n_repeat_words"),
         )
@@ -98,6 +104,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
         "doc_id", "measured.n_words", "measured.word_chars", "measured.n_symbols",
         (F.col("measured.lines.n") - F.col("measured.lines.distinct")).cast("bigint").alias("n_dup_lines"),
         "measured.n_repeat_words", F.col("measured.lines.n").cast("bigint").alias("n_lines"), "measured.n_capitals",
+        F.col("measured.lines.chars").alias("n_line_chars"),
+        (F.col("measured.lines.chars") - F.col("measured.lines.distinct_chars")).alias("n_dup_line_chars"),
     )
     bits = [F.when(F.expr(failed), F.lit(BIT[name])).otherwise(F.lit(0)) for name, failed in RULES]
     failures = bits[0]
@@ -131,7 +139,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     ledger = rule_ledger(read_table(spark, folder, "documents"))
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes("base")).alias("base_failed"), passes("web_v1").alias("kept"), "n_lines", "n_capitals", "failures",
+        (~passes("base")).alias("base_failed"), passes("web_v2").alias("kept"), "n_lines", "n_capitals", "failures",
+        "n_line_chars", "n_dup_line_chars",
     )
 
 
@@ -140,4 +149,4 @@ def passing_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     columns = docs.columns
     ids = F.struct(*columns)
     ledger = rule_ledger(docs.select(ids.alias("doc_id"), "text"))
-    return ledger.where(passes("web_v1")).select("doc_id.*")
+    return ledger.where(passes("web_v2")).select("doc_id.*")
