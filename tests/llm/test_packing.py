@@ -23,6 +23,14 @@ def test_token_ids_equal_the_tokenizer_file(ranks):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_quoted_markers_are_one_token(ranks):
+    whole = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    encode = ByteTokens(ranks)
+    assert np.frombuffer(encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
+    for text in ["<|endoftext|>", "a  <|endoftext|>  b", "x<|endoftext|><|endoftext|>\n\ny", "<|endoftext| >", "é\t<|endoftext|>"]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_assignment_fills_sequences_without_overlap():
     rng = random.Random(3)
     for _ in range(50):

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,19 +48,26 @@ ARROW_SCHEMA = pa.schema([
 ])
 
 
+class Vocabulary(NamedTuple):
+    """The content of a ``.tiktoken`` rank file, and the ids of markers that are one token wherever a text holds them."""
+
+    ranks: bytes
+    added: dict[str, int]
+
+
 class ByteTokens:
     """Byte-level BPE token ids of a text as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, ranks: bytes):
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        make = lambda name, pattern: tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens={})
+    def __init__(self, vocabulary: Vocabulary):
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+        make = lambda name, pattern: tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens=vocabulary.added)
         self.any_spaces = make("any_spaces", SPLIT_PATTERN)
         self.single_spaces = make("single_spaces", SINGLE_SPACE_PATTERN)
 
     def __call__(self, text: str) -> bytes:
         runs = any(pair in text for pair in SPACE_PAIRS) or OTHER_SPACE.search(text)
         encoding = self.any_spaces if runs else self.single_spaces
-        return np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
 
 def assign_pieces(
@@ -101,7 +110,7 @@ def assign_pieces(
 
 def pack_documents(
     docs: DataFrame,
-    token_ranks: bytes,
+    vocabulary: Vocabulary,
     capacity: int = 2048,
     end_id: int = 1,
     linear: float = 1.0,
@@ -115,12 +124,12 @@ def pack_documents(
     null, and repeated rows are packed as often as they occur.  Each token
     lies in exactly one piece, and the pieces of a sequence have gapless
     offsets from 0.  ``token_ids`` are little-endian unsigned 32-bit
-    integers; ``token_ranks`` is the content of a ``.tiktoken`` rank file.
+    integers; ``vocabulary`` comes from ``read_ranks``.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ByteTokens(token_ranks)
+        encode = ByteTokens(vocabulary)
         next_sequence = TaskContext.get().partitionId() << 33
         pieces, held = [], 0
 
@@ -151,10 +160,11 @@ def pack_documents(
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, PIECE_SCHEMA)
 
 
-def read_ranks(tokenizer_dir: str | None = None) -> bytes:
-    """The byte-level BPE rank file of ``tokenizer_dir``, by default the folder TOKENIZER_DIR names."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        return f.read()
+def read_ranks(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The byte-level BPE vocabulary of ``tokenizer_dir``, by default the folder TOKENIZER_DIR names."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as whole:
+        return Vocabulary(ranks.read(), {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]})
 
 
 def packed_document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
