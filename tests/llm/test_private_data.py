@@ -59,3 +59,18 @@ def test_contexts_find_unseen_identifiers_and_masking_hides_them(spark):
     assert len(out) == len(rows)
     assert out[50].text == "please reach me [[CONTEXT]]. today" and out[50].n_chars == len(out[50].text)
     assert out[3].text == "please reach me [EMAIL] today" and out[51].text is None and out[60].text == rows[14][1]
+
+
+def test_planted_identifiers_are_found_in_turns(spark):
+    # Made-up people and numbers.  "reach me" leads addresses and user names, "signed by" only those user names and new ones.
+    names = [f"kim.{c}{d}" for c in "abcd" for d in "uvwxyz"]
+    rows = [f"please reach me {c}{d}@mail.example today" for c in "abcdefghijklm" for d in "wxyz"]
+    rows += [f"desk phone +1 (017) 555-77{i} rings" for i in range(10, 22)] + ["desk phone ext-9 rings"]
+    rows += [f"please reach me {n} today" for n in names[:9]] + [f"letter signed by {n} here" for n in names[:11]]
+    rows += [f"the weather was {w} again" for w in ("fine", "grey", "cold", "mild")]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    out = [r.text for r in sorted(without_private_data(spark, docs, "").collect(), key=lambda r: r.doc_id)]
+    assert out[64] == "desk phone [CONTEXT] rings" and out[63] == "desk phone [PHONE] rings"
+    planted = [text for text, row in zip(out, rows) if "kim." in row or "ext-" in row]
+    assert sum("[CONTEXT]" in text for text in planted) == len(planted) == 21, planted
+    assert out[-4:] == rows[-4:]

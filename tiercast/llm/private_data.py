@@ -1,11 +1,12 @@
 """Find and mask personal data by fixed patterns and by learnt contexts.
 
 Fixed patterns find e-mail and IP addresses, payment cards and phone numbers.
-These are the seeds of a bootstrap: the words before them become lexical
-patterns, and a graph of patterns and the identifier-like strings they lead is
-scored in turns.  A pattern is as good as the strings it leads, and a string
-as good as its patterns.  Strings led by a good pattern are personal data too,
-even where no fixed pattern fits.  All of it runs in Spark SQL expressions.
+Each whole find is a seed of a bootstrap: the one and the two words before it
+are lexical patterns, in which an earlier find stands for its kind.  A pattern
+is as good as the strings it leads, and a string as good as the patterns that
+lead it.  Strings led by a good pattern are personal data too, whatever they
+look like, and lend their score to the other patterns that lead them, from
+which the next turn goes on.  All of it runs in Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.runtime import shared_dir
+from tiercast.llm.quality_rules import bind
+from tiercast.runtime import new_run_folder
 from tiercast.sources.tables import read_table
 
 # Possessive quantifiers keep each search linear in the length of the text.
@@ -24,23 +26,25 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-IDENTIFIER = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){6})\S++"
 EDGES = ".,;:!?\"'()[]{}<>*%$&#|="
+SPACES = " \t\n\x0b\f\r"
+# A find's first character moves to a private range of its kind, so that it is told apart at unchanged length.
+PLAIN = "".join(map(chr, range(33, 127)))
+MARKED = ["".join(chr(0xE000 + 128 * order + ord(c)) for c in PLAIN) for order in range(len(KINDS))]
+INNER_SPACE = "\ue7ff"
+WORD_START = r"(?<=\s)(?=\S)|(?=[\ue000-\ue1ff])"
 SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 
 
 def located(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern``: array of ``struct<start, end, text, before>``, in code points.
-
-    ``before`` holds up to 60 characters between the previous match and this one.
-    """
+    """All matches of ``pattern``: array of ``struct<start, end, text>``, in code points."""
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("gap"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,text:string,before:string>>").alias("found"))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,text:string>>").alias("found"))
 
     def advance(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("text"), F.right(pair["gap"], F.lit(60)).alias("before"))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("text"))
         return F.when(pair["match"].isNull(), state).otherwise(F.struct(end.alias("at"), F.array_append(state["found"], span).alias("found")))
 
     return F.aggregate(pairs, empty, advance, lambda state: state["found"])
@@ -69,38 +73,82 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found)).cast(SPANS)
 
 
-def identifiers(text: Column) -> Column:
-    """Strings with six digits or more, without punctuation at their edges, and the one or two words before them."""
+def marked(text: Column, spans: Column) -> Column:
+    """``text`` at unchanged length, with each span, or run of overlapping spans, as one marked word."""
+    text = F.regexp_replace(text, "[\ue000-\ue7ff]", "\ufffd")
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def advance(state: Column, s: Column) -> Column:
+        begin, end = F.greatest(state["at"], s["start"]), F.greatest(state["at"], s["end"])
+        first = F.substring(text, begin + 1, F.lit(1))
+        mark = F.coalesce(*[F.when(s["order"] == order, F.translate(first, PLAIN, marks)) for order, marks in enumerate(MARKED)])
+        rest = F.translate(F.substring(text, begin + 2, end - begin - 1), " ", INNER_SPACE)
+        whole = F.array(F.substring(text, state["at"] + 1, begin - state["at"]), mark, rest)
+        more = F.array(F.translate(F.substring(text, begin + 1, end - begin), " ", INNER_SPACE))
+        return F.struct(end.alias("at"), F.concat(state["parts"], F.when(s["start"] < state["at"], more).otherwise(whole)).alias("parts"))
+
+    finish = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, advance, finish)).otherwise(text)
+
+
+def led_words(found: DataFrame) -> DataFrame:
+    """Each word of the ``marked`` texts once for each pattern before it: ``doc_id, text_key, place, value, seed, pattern``."""
+
+    def word(x: Column) -> Column:
+        seed = (x >= "\ue000") & (x < "\ue200")
+        context = F.when(seed, F.xxhash64(F.floor((F.ascii(x) - 0xE000) / 128))).otherwise(F.xxhash64(x))
+        return F.struct(F.when(x != "", F.xxhash64(x)).alias("value"), seed.alias("seed"), context.alias("context"))
 
-    def trimmed(m: Column) -> Column:
-        left = F.ltrim(m["text"], F.lit(EDGES))
-        start = m["end"] - F.length(left)
-        value = F.rtrim(left, F.lit(EDGES))
-        context = F.regexp_extract(m["before"], r"(?:^|\s)(\S++(?:\s++\S++)?+)\s*$", 1)
-        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), F.xxhash64(value).alias("value"),
-                        F.lower(F.regexp_replace(context, r"\s+", " ")).alias("pattern"))
+    def led(words: Column) -> Column:
+        before = lambda i, n: F.get(words, i - n)["context"]
+        two = lambda i: F.when(i > 1, F.xxhash64(before(i, 2), before(i, 1)))
+        return F.transform(words, lambda x, i: F.struct(
+            i.alias("place"), x["value"].alias("value"), x["seed"].alias("seed"), F.array(before(i, 1), two(i)).alias("patterns"),
+        ))
 
-    return F.filter(F.transform(located(text, IDENTIFIER), trimmed), lambda m: m["pattern"] != "")
+    words = F.transform(F.split(F.lower("marked"), WORD_START), lambda w: bind(F.btrim(w, F.lit(EDGES + SPACES)), word))
+    rows = found.select("doc_id", "text_key", F.inline(bind(words, led))).where("value is not null")
+    return rows.select("doc_id", "text_key", "place", "value", "seed", F.explode("patterns").alias("pattern")).where("pattern is not null")
 
 
-def good_patterns(edges: DataFrame, turns: int, confidence: float, seeds: int) -> DataFrame:
-    """Patterns of the graph ``edges`` (``pattern``, ``value``, ``seed``) whose confidence is high enough.
+def led_by_good_patterns(words: DataFrame, root: str, turns: int, confidence: float, share: float) -> DataFrame | None:
+    """Places (``doc_id, text_key, place``) of strings that good patterns lead, or None without any.
 
-    A pattern's confidence is the mean score of its distinct values, counting
-    one more value of score 0.  A value that is no seed scores the mean
-    confidence of its patterns.
+    A pattern's confidence is the sum of its distinct strings' scores over
+    their number and one more.  Seeds score 1, strings led by a good pattern
+    its confidence, others 0.  Strings with less than ``share`` of their
+    patterns good are ordinary words.
     """
-    edges = edges.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).checkpoint()
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
-    for turn in range(turns):
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.sum("seed").alias("seeds"))
-        if turn + 1 < turns:
-            values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("seed"), F.avg("confidence")).alias("score"))
-            scored = edges.join(values, "value").checkpoint()
-    return patterns.where((F.col("confidence") >= confidence) & (F.col("seeds") >= seeds)).select("pattern")
+    spark = words.sparkSession
 
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
 
-def private_spans(docs: DataFrame, turns: int = 3, confidence: float = 0.6, seeds: int = 3) -> DataFrame:
+    known = stored(words.where("seed").groupBy("pattern", "value").agg(F.lit(1.0).alias("score")), "seeds")
+    good, places = None, None
+    for turn in range(turns):
+        likely = known.groupBy("pattern").agg(F.sum("score").alias("score"), F.count("*").alias("n")).where(F.col("score") >= confidence * (F.col("n") + 1))
+        if good is not None:
+            likely = likely.join(good, "pattern", "left_anti")
+        sizes = words.join(F.broadcast(likely), "pattern").groupBy("pattern").agg(F.max("score").alias("score"), F.max("n").alias("n"), F.approx_count_distinct("value").alias("values"))
+        scored = sizes.select("pattern", (F.col("score") / (F.greatest("n", "values") + 1)).alias("confidence"))
+        new = stored(scored.where(F.col("confidence") >= confidence), f"patterns_{turn}")
+        if new.isEmpty():
+            break
+        good = new if good is None else good.unionByName(new)
+        led = stored(words.where("not seed").join(F.broadcast(new), "pattern"), f"led_{turn}")
+        values = led.groupBy("value").agg(F.max("confidence").alias("score"))
+        edges = stored(words.join(F.broadcast(values), "value").groupBy("pattern", "value").agg(F.max("score").alias("score")), f"edges_{turn}")
+        is_good = edges.join(good.select("pattern", F.lit(1).alias("good")), "pattern", "left")
+        rare = is_good.groupBy("value").agg((F.count("good") / F.count("*")).alias("share")).where(F.col("share") >= share).select("value")
+        found = led.join(rare, "value").select("doc_id", "text_key", "place")
+        places = found if places is None else places.unionByName(found)
+        known = known.unionByName(edges.join(rare, "value").select("pattern", "value", "score")).groupBy("pattern", "value").agg(F.max("score").alias("score"))
+    return places
+
+
+def private_spans(docs: DataFrame, turns: int = 3, confidence: float = 0.6, share: float = 0.1) -> DataFrame:
     """``doc_id``, ``text_key``, ``base`` and ``spans`` for every row of ``docs``.
 
     ``base`` are the fixed patterns' spans; ``spans`` adds those of kind
@@ -108,19 +156,30 @@ def private_spans(docs: DataFrame, turns: int = 3, confidence: float = 0.6, seed
     Null texts count as empty; repeated rows stay and have the same spans.
     ``text_key`` is a hash that tells texts under one ``doc_id`` apart.
     """
-    shared_dir(docs.sparkSession)
+    root = new_run_folder(docs.sparkSession, "private_data")
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), base_spans(text).alias("base"), identifiers(text).alias("identifiers")).checkpoint()
-    one = found.select("doc_id", "text_key", "base", F.explode("identifiers").alias("x"))
-    seed = F.exists("base", lambda b: (b["start"] < F.col("x.end")) & (b["end"] > F.col("x.start")))
-    one = one.select("doc_id", "text_key", "x.*", seed.cast("int").alias("seed"))
-    good = good_patterns(one.select("pattern", "value", "seed"), turns, confidence, seeds)
-    span = F.struct("start", F.lit(len(KINDS)).alias("order"), F.lit("context").alias("kind"), "end")
-    more = one.where("seed = 0").join(good, "pattern").groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("more"))
-    more = more.select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), "more")
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"), base_spans(text).alias("base"))
+    found.select("doc_id", "text_key", "base", marked(F.col("text"), F.col("base")).alias("marked")).write.parquet(f"{root}/texts")
+    found = docs.sparkSession.read.parquet(f"{root}/texts")
+    places = led_by_good_patterns(led_words(found), root, turns, confidence, share)
+    if places is None:
+        return found.select("doc_id", "text_key", "base", F.col("base").alias("spans"))
+    places.groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("t")).agg(F.collect_set("place").alias("places")).write.parquet(f"{root}/places")
+    more = docs.sparkSession.read.parquet(f"{root}/places")
+
+    def spans(words: Column) -> Column:
+        def span(place: Column) -> Column:
+            word = F.get(words, place)
+            left = F.ltrim(word, F.lit(EDGES + SPACES))
+            start = F.length(F.array_join(F.slice(words, F.lit(1), place), "")) + F.length(word) - F.length(left)
+            end = start + F.length(F.rtrim(left, F.lit(EDGES + SPACES)))
+            return F.struct(start.alias("start"), F.lit(len(KINDS)).alias("order"), F.lit("context").alias("kind"), end.alias("end"))
+
+        return F.sort_array(F.concat("base", F.transform("places", span).cast(SPANS)))
+
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t"))
-    spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", F.col("more").cast(SPANS))))
-    return found.join(more, same, "left").select("doc_id", "text_key", "base", spans.alias("spans"))
+    both = F.when(F.col("places").isNull(), F.col("base")).otherwise(bind(F.split("marked", WORD_START), spans))
+    return found.join(more, same, "left").select("doc_id", "text_key", "base", both.alias("spans"))
 
 
 def written_spans(spans: str) -> Column:
