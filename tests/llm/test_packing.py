@@ -31,6 +31,13 @@ def test_quoted_markers_are_one_token(ranks):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_very_long_runs_without_a_word(ranks):
+    whole = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    encode = ByteTokens(ranks)
+    for text in ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, " " * 1_000_000 + "<|endoftext|>"]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_assignment_fills_sequences_without_overlap():
     rng = random.Random(3)
     for _ in range(50):

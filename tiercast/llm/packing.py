@@ -18,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.llm.bpe import ByteBpe
 from tiercast.sources.tables import read_table
 
 # The pre-tokenizer pattern of the byte-level BPE vocabulary.  Where no two
@@ -49,10 +51,12 @@ ARROW_SCHEMA = pa.schema([
 
 
 class Vocabulary(NamedTuple):
-    """The content of a ``.tiktoken`` rank file, and the ids of markers that are one token wherever a text holds them."""
+    """The content of a ``.tiktoken`` rank file, the ids of markers that are one token wherever a text holds them,
+    and the content of the tokenizer file with both."""
 
     ranks: bytes
     added: dict[str, int]
+    tokenizer_file: str
 
 
 class ByteTokens:
@@ -63,11 +67,15 @@ class ByteTokens:
         make = lambda name, pattern: tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens=vocabulary.added)
         self.any_spaces = make("any_spaces", SPLIT_PATTERN)
         self.single_spaces = make("single_spaces", SINGLE_SPACE_PATTERN)
+        self.any_length = cache(lambda: ByteBpe(vocabulary.tokenizer_file))
 
     def __call__(self, text: str) -> bytes:
         runs = any(pair in text for pair in SPACE_PAIRS) or OTHER_SPACE.search(text)
         encoding = self.any_spaces if runs else self.single_spaces
-        return np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        try:
+            return np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        except ValueError:  # a run of blanks too long for the pattern's backtracking
+            return self.any_length().encode(text)
 
 
 def assign_pieces(
@@ -164,7 +172,8 @@ def read_ranks(tokenizer_dir: str | None = None) -> Vocabulary:
     """The byte-level BPE vocabulary of ``tokenizer_dir``, by default the folder TOKENIZER_DIR names."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as whole:
-        return Vocabulary(ranks.read(), {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]})
+        tokenizer_file = whole.read()
+        return Vocabulary(ranks.read(), {token["content"]: token["id"] for token in json.loads(tokenizer_file)["added_tokens"]}, tokenizer_file)
 
 
 def packed_document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
