@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from tiercast.sources.tables import read_table
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 # Longer features are too rare to share a matrix; each takes one call.
 MATRIX_LENGTH = 256
+SLICE_BYTES = 2_000_000
 
 
 def crc_steps() -> np.ndarray:
@@ -82,12 +84,21 @@ def feature_buckets(texts: list[bytes | None], buckets: int) -> tuple[np.ndarray
     return np.concatenate([of_word[ids], of_pair[pair_ids]]), np.concatenate([text_of_word, text_of_word[:-1][inside]]), counts
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose last column holds about ``SLICE_BYTES``, so that memory stays small."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
+        slices = sizes.astype(np.int64).cumsum() // SLICE_BYTES
+        starts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(starts, starts[1:]) if end > start)
+
+
 def bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
     """How many features of the ``text`` column fall in each bucket, over all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             found, _, _ = feature_buckets(batch.column(0).to_pylist(), buckets)
             total += np.bincount(found, minlength=buckets)
         held = np.flatnonzero(total)
@@ -116,7 +127,7 @@ def weighted_documents(docs: DataFrame, gains: np.ndarray) -> DataFrame:
     schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_words", "n_features", "weight")])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found, text, words = feature_buckets(batch.column(1).to_pylist(), len(gains))
             features = np.bincount(text, minlength=len(words))
             # Sums of whole numbers stay exact in doubles up to 2**53.
