@@ -1,4 +1,4 @@
-"""The session table as one headed comma-separated file."""
+"""The session table as headed comma-separated text: one file, or several written in parallel."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.text import format_millis
 from tiercast.runtime import new_run_folder
-from tiercast.sources.csv_io import csv_lines, read_lines, write_single_csv
+from tiercast.sources.csv_io import csv_lines, read_lines, write_csv_parts, write_single_csv
 from tiercast.plans.session_reports import SESSION_COLUMNS, labelled_sessions, usage_event_times
 
 
@@ -28,6 +28,11 @@ def write_session_csv(labelled: DataFrame, path: str, legacy_format: bool = Fals
     write_single_csv(session_lines(labelled, legacy_format), list(SESSION_COLUMNS), path, ["user", "start"])
 
 
+def write_session_csv_parts(labelled: DataFrame, path: str) -> None:
+    """Several headed files, one per task; a user's lines stay in start order within one file."""
+    write_csv_parts(session_lines(labelled), list(SESSION_COLUMNS), path)
+
+
 def _export(spark: SparkSession, folder: str, legacy_format: bool, job: str) -> DataFrame:
     path = f"{new_run_folder(spark, job)}/sessionInformation"
     write_session_csv(labelled_sessions(usage_event_times(spark, folder)), path, legacy_format)

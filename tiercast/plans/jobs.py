@@ -2,7 +2,7 @@
 
 Each run writes into a folder that must not exist yet, so a run never
 deletes anything and a failed run leaves earlier outputs untouched;
-callers publish a run by pointing readers at its folder.  The labelled
+:mod:`tiercast.plans.report_runs` publishes whole runs to readers.  The labelled
 sessions are checkpointed once to the shared checkpoint folder and every
 output is written from that copy, so the events are sessionized exactly
 once and a lost executor never forces a recomputation from the raw log.
@@ -19,7 +19,7 @@ from tiercast.functions.timecols import to_timestamp
 from tiercast.operators.events import event_times
 from tiercast.operators.reports import cohort_distribution
 from tiercast.plans.exports import write_session_csv
-from tiercast.plans.session_reports import labelled_sessions
+from tiercast.plans.session_reports import SESSION_COLUMNS, labelled_sessions
 from tiercast.runtime import new_run_folder, shared_dir
 from tiercast.sources.csv_io import csv_lines, read_text_csv, write_single_csv
 from tiercast.sources.feed import event_feed_rejects, load_event_feed
@@ -31,7 +31,7 @@ WEEKLY_FOLDER = "weeklyVisualisation"
 QUARANTINE_FOLDER = "quarantine"
 
 
-def _checkpointed_sessions(events: DataFrame) -> DataFrame:
+def checkpointed_sessions(events: DataFrame) -> DataFrame:
     shared_dir(events.sparkSession)
     return labelled_sessions(events).checkpoint(eager=True)
 
@@ -44,7 +44,7 @@ def write_report_csv(report: DataFrame, key: str, path: str) -> None:
 
 def read_session_csv(spark: SparkSession, path: str) -> DataFrame:
     """The written session file as the typed session table (empty user as null)."""
-    raw = read_text_csv(spark, path)
+    raw = read_text_csv(spark, path, list(SESSION_COLUMNS))
     return raw.select(
         F.when(raw["user"] == "", F.lit(None)).otherwise(raw["user"]).alias("user"),
         to_timestamp(parse_event_time_millis(raw["session_start_timestamp"])).alias("session_start_timestamp"),
@@ -65,7 +65,7 @@ def cohort_report_job(lines: DataFrame, output_path: str, legacy_format: bool =
     """
     out = {name: f"{output_path.rstrip('/')}/{name}" for name in (SESSION_FOLDER, DAILY_FOLDER, WEEKLY_FOLDER, QUARANTINE_FOLDER)}
     event_feed_rejects(lines).write.mode("errorifexists").parquet(out[QUARANTINE_FOLDER])
-    sessions = _checkpointed_sessions(event_times(load_event_feed(lines)))
+    sessions = checkpointed_sessions(event_times(load_event_feed(lines)))
     write_session_csv(sessions, out[SESSION_FOLDER], legacy_format)
     write_report_csv(cohort_distribution(sessions, "day", ordered=False), "date", out[DAILY_FOLDER])
     write_report_csv(cohort_distribution(sessions, "week", ordered=False), "month", out[WEEKLY_FOLDER])
@@ -94,7 +94,7 @@ def usage_report_job(events: DataFrame, output_path: str) -> dict[str, str]:
     Reports are written as one ordered file each (one row per period).
     """
     out = {name: f"{output_path.rstrip('/')}/{name}" for name in (SESSION_FOLDER, DAILY_FOLDER, WEEKLY_FOLDER)}
-    sessions = _checkpointed_sessions(event_times(events))
+    sessions = checkpointed_sessions(event_times(events))
     table = sessions.select(
         "user",
         to_timestamp(F.col("start")).alias("session_start_timestamp"),
