@@ -14,8 +14,10 @@ def _time_millis(df: DataFrame, time_col: str):
     return F.when(col.isNull(), F.raise_error(F.lit(f"null event time in column {time_col}"))).otherwise(millis)
 
 
-def event_times(df: DataFrame, user_col: str = "user", time_col: str = "event_timestamp") -> DataFrame:
-    """Events as ``user STRING, t LONG (epoch ms), day INT (UTC day number)``.
+def event_times(
+    df: DataFrame, user_col: str = "user", time_col: str = "event_timestamp", extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Events as ``user STRING, t LONG (epoch ms), day INT (UTC day number)``, after any ``extra`` columns.
 
     Columns are bound by name through ``df[name]``, so a missing column is an
     analysis error rather than a silent fallback such as ``current_user()``.
@@ -24,7 +26,7 @@ def event_times(df: DataFrame, user_col: str = "user", time_col: str = "event_ti
     """
     user = df[user_col].cast("string")
     t = _time_millis(df, time_col)
-    return df.select(user.alias("user"), t.alias("t")).withColumn("day", utc_day(F.col("t")))
+    return df.select(*[df[c] for c in extra], user.alias("user"), t.alias("t")).withColumn("day", utc_day(F.col("t")))
 
 
 def project_events(df: DataFrame, user_col: str = "user", time_col: str = "event_timestamp") -> DataFrame:

@@ -1,249 +1,325 @@
-"""Persistent, incrementally maintained session table and daily tier report.
-
-State lives in Parquet folders under one root:
-
-``times/day=<d>/attempt=<a>/``  distinct event times, appended per batch
-                           attempt, partitioned by UTC day
-``sessions/<attempt>/``   the full labelled session table after a batch
-``report/<attempt>/``     the daily tier report after a batch
-``commits/batch=<id>/``   one record per applied batch, written last
-
-A batch (any set of new event rows) is applied in four steps: its distinct
-times are appended; the user-days it touches are re-sessionized from the
-stored times of those days only (partition pruning on ``day``); the new
-sessions replace that user-day's old ones; running totals and tiers are
-recomputed.  Only the dates whose counts can have changed are recomputed in
-the report.  Each step writes a new attempt folder and the commit record
-names the folders it used, so a run that stops part-way leaves nothing a
-reader would see, and a restart resumes at the first uncommitted batch.
-Nothing is ever deleted; the latest committed folders are the tables.
+"""A stored session table that batches of arriving events are merged into.
+
+A generation of the store is a folder with three tables, each written one
+attempt at a time, and the commit records that name the attempts that count:
+
+``times/attempt=<a>/day=<d>/``  distinct event times, with the batch that first brought them
+``versions/attempt=<a>/``       the sessions of a user-day after each batch that brought it a new time
+``report/attempt=<a>/``         by how much each batch changed the daily tier counts
+``commits/attempt=<a>/``        the batches an attempt applied; written last
+
+A merge reads the stored times of the days its events fall on and writes the
+user-days they touch; nothing else is rewritten.  Readers take the newest
+version of each user-day and label the sessions.  Every version keeps its
+batch, so the table and the report can be read as they stood after any batch,
+also where many batches were merged at once, and the differences between
+those states can be listed (``changes``).
+
+``compact`` copies a generation into a new one with a single attempt and then
+records it as the current one, so the folders a merge reads do not grow with
+the batches merged before.  A merge or compaction that stops part-way leaves
+folders that no reader looks at.  One writer at a time; nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from tiercast.functions.timecols import epoch_millis, to_timestamp, utc_date
+from tiercast.functions.tiers import TIER_COLUMNS, TIERS, classify_tier
+from tiercast.functions.timecols import day_to_date, epoch_millis, to_timestamp, utc_date
 from tiercast.operators.events import event_times
 from tiercast.operators.labels import label_sessions
-from tiercast.operators.reports import cohort_distribution
-from tiercast.operators.sessionize import sessionize
+from tiercast.operators.sessionize import session_table, sessionize
 from tiercast.runtime import new_run_folder
 from tiercast.sources.tables import usage_events
 
-SESSION_SCHEMA = "user string, day int, start bigint, end bigint, hours int, running_sessions int, running_hours int, cohort_status string"
-REPORT_SCHEMA = "date date, active_user int, engaged_user int, power_user int, ultra_power_user int"
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("times_attempt", T.StringType()),
-        T.StructField("sessions_attempt", T.StringType()),
-        T.StructField("report_attempt", T.StringType()),
-    ]
-)
+TIMES_SCHEMA = "user string, t bigint, seq bigint, day int"
+VERSION_SCHEMA = "user string, day int, seq bigint, sessions array<struct<start: bigint, end: bigint, hours: int>>"
+REPORT_SCHEMA = "day int, seq bigint, " + ", ".join(f"{c} bigint" for c in TIER_COLUMNS)
+COMMIT_SCHEMA = "batch_id string, seq bigint, attempt string, reported boolean"
+GENERATION_SCHEMA = "number int, folder string"
 
+# Each day of an attempt is written as at most so many files.
+FILES_PER_DAY = 8
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Iterable[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+
+def sessions_as_known(times: DataFrame, batches: DataFrame) -> DataFrame:
+    """``user, day, seq, sessions``: each user-day of ``batches`` as it stood after that batch.
+
+    ``times`` has every time of those user-days with the ``seq`` of the batch
+    that first brought it; ``batches`` has distinct ``user, day, seq``.
+    """
+    after = batches.select(F.col("user").alias("who"), F.col("day").alias("on"), F.col("seq").alias("batch"))
+    known = F.col("user").eqNullSafe(F.col("who")) & (F.col("day") == F.col("on")) & (F.col("seq") <= F.col("batch"))
+    rows = times.join(after, known).select("user", "day", F.col("batch").alias("seq"), "t")
+    sessions = sessionize(rows, keys=("user", "day", "seq"))
+    return sessions.groupBy("user", "day", "seq").agg(F.sort_array(F.collect_list(F.struct("start", "end", "hours"))).alias("sessions"))
+
+
+def revised_sessions(versions: DataFrame, since: int = 0) -> DataFrame:
+    """The sessions whose labels a batch can have changed, before and after it.
+
+    For every user and batch from ``since`` on, these are the sessions from
+    the first day the batch touched.  Returns ``user, seq, day, start, end,
+    hours``, whether the session stood ``before`` and ``after`` the batch, and
+    its ``tier_before`` and ``tier_after``.  The totals behind a tier are the
+    user's overall totals less those of later sessions, so earlier days are
+    never read again.
+    """
+    by_version = Window.partitionBy("user", "day").orderBy("seq")
+    counted = versions.select(
+        "*", F.size("sessions").alias("n"), F.aggregate("sessions", F.lit(0), lambda total, s: total + s["hours"]).alias("h")
+    ).select(
+        "user", "day", "seq", "sessions",
+        F.lead("seq").over(by_version).alias("until"),
+        (F.col("n") - F.lag("n", 1, 0).over(by_version)).alias("more"),
+        (F.col("h") - F.lag("h", 1, 0).over(by_version)).alias("more_hours"),
+    )
+    so_far = Window.partitionBy("user").orderBy("seq")
+    touched = counted.groupBy("user", "seq").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.sum("more").alias("more"), F.sum("more_hours").alias("more_hours")
+    ).select(
+        F.col("user").alias("who"), F.col("seq").alias("batch"), "first",
+        F.col("more").alias("new"), F.col("more_hours").alias("new_hours"),
+        F.max("last").over(so_far).alias("last"),
+        F.sum("more").over(so_far).alias("total"),
+        F.sum("more_hours").over(so_far).alias("total_hours"),
+    ).where(F.col("batch") >= since)
+    spans = touched.withColumn("on", F.explode(F.sequence("first", "last")))
+    replaced = F.coalesce(F.col("until"), F.lit(1 << 62))
+    standing = F.col("user").eqNullSafe(F.col("who")) & (F.col("day") == F.col("on")) & F.col("batch").between(F.col("seq"), replaced)
+    rows = counted.join(spans, standing).select(
+        "user", F.col("batch").alias("seq"), "day", F.inline("sessions"),
+        (F.col("seq") < F.col("batch")).alias("before"), (F.col("batch") < replaced).alias("after"),
+        (F.col("total") - F.col("new")).alias("total_before"), (F.col("total_hours") - F.col("new_hours")).alias("hours_before"),
+        F.col("total").alias("total_after"), F.col("total_hours").alias("hours_after"),
+    )
+    later = Window.partitionBy("user", "seq").orderBy("start").rowsBetween(1, Window.unboundedFollowing)
+
+    def tier(when: str) -> Column:
+        gone = lambda amount: F.coalesce(F.sum(F.when(F.col(when), amount)).over(later), F.lit(0))
+        return classify_tier(F.col(f"total_{when}") - gone(F.lit(1)), F.col(f"hours_{when}") - gone(F.col("hours")))
+
+    return rows.select(
+        "user", "seq", "day", "start", "end", "hours", "before", "after",
+        F.when(F.col("before"), tier("before")).alias("tier_before"), F.when(F.col("after"), tier("after")).alias("tier_after"),
+    )
+
+
+def report_changes(revised: DataFrame) -> DataFrame:
+    """``day, seq`` and by how much that batch changed the day's number of users in each tier."""
+    latest = lambda when: F.max(F.when(F.col(when), F.struct("end", "start", F.col(f"tier_{when}").alias("tier"))))["tier"]
+    days = revised.groupBy("user", "seq", "day").agg(latest("before").alias("was"), latest("after").alias("is"))
+    moved = days.where(~F.col("was").eqNullSafe(F.col("is")))
+    return moved.groupBy("day", "seq").agg(
+        *[(F.count_if(F.col("is") == tier) - F.count_if(F.col("was") == tier)).alias(c) for tier, c in zip(TIERS, TIER_COLUMNS)]
+    )
 
 
 class IncrementalSessions:
-    """A session table and daily report kept equal to a full recomputation over
-    every batch merged so far."""
+    """A session table and daily report kept equal to a full recomputation over every batch merged so far."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits: list[dict] | None = None
+        self._folder: str | None = None
+        self._commits: list | None = None
+
+    # --- records --------------------------------------------------------------
 
-    # --- commit log ---------------------------------------------------------
+    def _records(self, path: str, schema: str) -> list:
+        """The rows of a folder of records, which is made when it does not exist yet."""
+        self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(f"{path}/attempt=none")
+        return self.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names).collect()
 
-    def commits(self) -> list[dict]:
-        """Committed batches in the order applied.  Read once, then kept up to date."""
+    def _write_records(self, path: str, rows: list[tuple], schema: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(path)
+
+    def folder(self) -> str:
+        """The folder of the current generation."""
+        if self._folder is None:
+            generations = self._records(f"{self.root}/generations", GENERATION_SCHEMA)
+            self._folder = f"{self.root}/{max(generations).folder if generations else 'generation-0'}"
+        return self._folder
+
+    def commits(self) -> list:
+        """``batch_id, seq, attempt, reported`` of every merged batch, in the order applied."""
         if self._commits is None:
-            self._commits = self._read_commits()
+            self._commits = sorted(self._records(f"{self.folder()}/commits", COMMIT_SCHEMA), key=lambda r: r.seq)
         return list(self._commits)
 
-    def _read_commits(self) -> list[dict]:
-        path = f"{self.root}/commits"
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).select(*COMMIT_SCHEMA.fieldNames()).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-
     def committed_batches(self) -> set[str]:
-        return {c["batch_id"] for c in self.commits()}
-
-    def _commit(self, records: list[dict]) -> None:
-        """One record per batch, written together as a single small file, last."""
-        rows = [tuple(r[f.name] for f in COMMIT_SCHEMA.fields) for r in records]
-        df = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/merge={records[-1]['seq']}-{uuid.uuid4().hex[:8]}")
-        self.commits()
-        self._commits.extend(dict(r) for r in records)
+        return {c.batch_id for c in self.commits()}
+
+    def attempts(self) -> list[str]:
+        """The attempts that the next merge reads: one per merge since the last compaction, and that compaction's."""
+        return sorted({c.attempt for c in self.commits()})
+
+    def unreported(self) -> int:
+        """The first batch whose changes are not in the stored report."""
+        return max((c.seq + 1 for c in self.commits() if c.reported), default=0)
+
+    # --- tables ---------------------------------------------------------------
+
+    def _read(self, table: str, schema: str, attempts: list[str]) -> DataFrame:
+        if not attempts:
+            return self.spark.createDataFrame([], schema)
+        base = f"{self.folder()}/{table}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*[f"{base}/attempt={a}" for a in attempts]).select(*StructType.fromDDL(schema).names)
+
+    def versions(self, attempts: list[str] | None = None) -> DataFrame:
+        return self._read("versions", VERSION_SCHEMA, self.attempts() if attempts is None else attempts)
+
+    def _through(self, table: DataFrame, batch_id: str | None) -> DataFrame:
+        """The rows of a table up to a batch, by default all."""
+        if batch_id is None:
+            return table
+        return table.where(F.col("seq") <= next(c.seq for c in self.commits() if c.batch_id == batch_id))
+
+    def session_table(self, batch_id: str | None = None) -> DataFrame:
+        """The session table, by default the newest, else as it stood after a batch."""
+        newest = self._through(self.versions(), batch_id).groupBy("user", "day").agg(F.max_by("sessions", "seq").alias("sessions"))
+        return session_table(label_sessions(newest.select("user", "day", F.inline("sessions"))), extra=("cohort_status",))
+
+    def _stored_report(self) -> DataFrame:
+        return self._read("report", REPORT_SCHEMA, sorted({c.attempt for c in self.commits() if c.reported}))
+
+    def report(self, batch_id: str | None = None) -> DataFrame:
+        """The daily tier report, by default the newest, else as it stood after a batch."""
+        changes = self._stored_report()
+        if self.unreported() < len(self.commits()):
+            changes = changes.unionByName(report_changes(revised_sessions(self.versions(), self.unreported())))
+        days = self._through(changes, batch_id).groupBy("day").agg(*[F.sum(c).cast("int").alias(c) for c in TIER_COLUMNS])
+        return days.select(day_to_date(F.col("day")).alias("date"), *TIER_COLUMNS).orderBy("date")
+
+    def changes(self, since: int = 0) -> DataFrame:
+        """What each batch did to the session table.
+
+        One row per batch, user and session start that differ: ``change`` is
+        ``insert``, ``update`` or ``delete``, and the last three columns hold
+        the new values.  Applied in order, the rows build the session table.
+        """
+        values = lambda when: F.max(F.when(F.col(when), F.struct("end", "hours", F.col(f"tier_{when}").alias("tier"))))
+        rows = revised_sessions(self.versions(), since).groupBy("user", "seq", "start").agg(values("before").alias("was"), values("after").alias("is"))
+        batches = self.spark.createDataFrame([(c.seq, c.batch_id) for c in self.commits()], "seq bigint, batch_id string")
+        # One short row per batch, never more than the commit records just read.
+        named = rows.where(~F.col("was").eqNullSafe(F.col("is"))).join(F.broadcast(batches), "seq")
+        return named.select(
+            "batch_id",
+            "user",
+            to_timestamp(F.col("start")).alias("session_start_timestamp"),
+            F.when(F.col("was").isNull(), "insert").when(F.col("is").isNull(), "delete").otherwise("update").alias("change"),
+            to_timestamp(F.col("is.end")).alias("session_end_timestamp"),
+            F.col("is.hours").alias("session_active_time"),
+            F.col("is.tier").alias("cohort_status"),
+        )
 
-    # --- tables -------------------------------------------------------------
+    # --- writing --------------------------------------------------------------
 
-    def _times(self, attempts: list[str]) -> DataFrame:
-        """Stored times of the given attempts; filters on ``day`` prune folders."""
-        times = self.spark.read.schema("user string, t bigint, day int, attempt string").parquet(f"{self.root}/times")
-        return times.where(F.col("attempt").isin(attempts)).select("user", "t", "day")
+    def _write_times(self, times: DataFrame, path: str) -> None:
+        spread = times.repartition("day", F.pmod(F.xxhash64("user"), F.lit(FILES_PER_DAY)))
+        spread.write.mode("errorifexists").partitionBy("day").parquet(path)
 
-    def sessions_internal(self) -> DataFrame:
-        commits = self.commits()
-        if not commits:
-            return self.spark.createDataFrame([], SESSION_SCHEMA)
-        return self.spark.read.schema(SESSION_SCHEMA).parquet(f"{self.root}/sessions/{commits[-1]['sessions_attempt']}")
+    def merge(self, batch_id: str, rows: DataFrame, user_col: str = "user", time_col: str = "event_timestamp", report: bool = True) -> bool:
+        """Apply one batch of events.  Returns False, and changes nothing, when it is committed already."""
+        return self.merge_batches([batch_id], event_times(rows, user_col, time_col).withColumn("batch_id", F.lit(batch_id)), report)
 
-    def session_table(self) -> DataFrame:
-        s = self.sessions_internal()
-        return s.select(
-            "user",
-            to_timestamp(F.col("start")).alias("session_start_timestamp"),
-            to_timestamp(F.col("end")).alias("session_end_timestamp"),
-            F.col("hours").alias("session_active_time"),
-            "cohort_status",
-        )
+    def merge_batches(self, batch_ids: list[str], times: DataFrame, report: bool = True) -> bool:
+        """Apply several batches at once, in the order of ``batch_ids``.
 
-    def report(self) -> DataFrame:
-        commits = self.commits()
-        if not commits:
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(f"{self.root}/report/{commits[-1]['report_attempt']}").orderBy("date")
-
-    # --- merging ------------------------------------------------------------
-
-    def merge(
-        self,
-        batch_ids: str | list[str],
-        rows: DataFrame,
-        user_col: str = "user",
-        time_col: str = "event_timestamp",
-        report: bool = True,
-    ) -> bool:
-        """Apply the rows of one or more consecutive batches as one merge.
-
-        Every batch id gets its own commit record, all naming the folders of
-        this merge.  Batches already committed are skipped, so merging a
-        committed batch again changes nothing.  Returns False when there was
-        nothing left to apply.
+        ``times`` has ``user, t, day`` and the ``batch_id`` of each event.
+        The state after every one of the batches is kept.  Batches that are
+        committed already are skipped; returns False when none was left.
         """
-        ids = [batch_ids] if isinstance(batch_ids, str) else list(batch_ids)
         commits = self.commits()
-        done = {c["batch_id"] for c in commits}
-        if all(b in done for b in ids):
+        done = {c.batch_id for c in commits}
+        new = [(b, len(commits) + i) for i, b in enumerate(b for b in dict.fromkeys(batch_ids) if b not in done)]
+        if not new:
             return False
-        if any(b in done for b in ids):
-            raise ValueError("a merge must not mix committed and new batches")
-        time_attempts = sorted({c["times_attempt"] for c in commits})
-        attempt = f"{ids[-1]}-{uuid.uuid4().hex[:8]}"
-
-        new_times = event_times(rows, user_col, time_col).distinct().withColumn("attempt", F.lit(attempt))
-        new_times.write.mode("append").partitionBy("day", "attempt").parquet(f"{self.root}/times")
-        new_times = self._times([attempt])
-        touched = new_times.select("user", "day").distinct()
-        touched_days = [r.day for r in touched.select("day").distinct().collect()]
-
-        stored = self._times(time_attempts + [attempt]).where(F.col("day").isin(touched_days))
-        day_times = stored.join(touched, _null_safe_keys(stored, touched, ["user", "day"]), "left_semi")
-        fresh = sessionize(day_times)
-
-        old = self.sessions_internal()
-        kept = old.join(touched, _null_safe_keys(old, touched, ["user", "day"]), "left_anti")
-        raw = kept.select("user", "day", "start", "end", "hours").unionByName(fresh)
-        labelled = label_sessions(raw).select(*[f.split()[0] for f in SESSION_SCHEMA.split(", ")])
-        labelled.write.mode("errorifexists").parquet(f"{self.root}/sessions/{attempt}")
-        labelled = self.spark.read.schema(SESSION_SCHEMA).parquet(f"{self.root}/sessions/{attempt}")
-
-        report_attempt = self._upsert_report(commits, old, labelled, touched, attempt) if report else ""
-        seq = (commits[-1]["seq"] + 1) if commits else 0
-        self._commit(
-            [
-                {"batch_id": b, "seq": seq + i, "times_attempt": attempt, "sessions_attempt": attempt, "report_attempt": report_attempt}
-                for i, b in enumerate(ids)
-            ]
-        )
+        attempt = uuid.uuid4().hex
+        numbers = self.spark.createDataFrame(new, "batch_id string, seq bigint")
+        # As small as the list of ids it is made from.
+        first = times.join(F.broadcast(numbers), "batch_id").groupBy("user", "day", "t").agg(F.min("seq").alias("seq"))
+        self._write_times(first, f"{self.folder()}/times/attempt={attempt}")
+
+        arrived = self._read("times", TIMES_SCHEMA, [attempt])
+        touched = arrived.select("user", "day", "seq").distinct()
+        # At most one number per calendar day, so that only those days' folders are read.
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        stored = self._read("times", TIMES_SCHEMA, self.attempts() + [attempt]).where(F.col("day").isin(days))
+        sessions_as_known(stored, touched).write.mode("errorifexists").parquet(f"{self.folder()}/versions/attempt={attempt}")
+
+        if report:
+            changes = report_changes(revised_sessions(self.versions(self.attempts() + [attempt]), self.unreported()))
+            changes.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder()}/report/attempt={attempt}")
+        self._write_records(f"{self.folder()}/commits/attempt={attempt}", [(b, seq, attempt, report) for b, seq in new], COMMIT_SCHEMA)
+        self._commits = None
         return True
 
-    def _upsert_report(self, commits, old: DataFrame, new: DataFrame, touched: DataFrame, attempt: str) -> str:
-        """Recompute only the report dates whose counts can have changed.
-
-        A user's tiers change only from their earliest touched day on, so the
-        changed dates are those of that user's old or new sessions from then.
-        """
-        first = touched.groupBy("user").agg(F.min("day").alias("from_day"))
-
-        def dates_of(s: DataFrame) -> DataFrame:
-            j = s.join(first, _null_safe_keys(s, first, ["user"]))
-            return j.where(s["day"] >= first["from_day"]).select(s["day"])
-
-        changed = dates_of(old).unionByName(dates_of(new)).distinct()
-        changed_days = [r.day for r in changed.collect()]
-        fresh = cohort_distribution(new.where(F.col("day").isin(changed_days)), "day")
-        if commits and commits[-1]["report_attempt"]:
-            prev = self.spark.read.schema(REPORT_SCHEMA).parquet(f"{self.root}/report/{commits[-1]['report_attempt']}")
-            changed_dates = [r for r in changed_days]
-            prev = prev.where(~F.unix_date("date").isin(changed_dates))
-            fresh = prev.unionByName(fresh)
-        fresh.coalesce(1).sortWithinPartitions("date").write.mode("errorifexists").parquet(f"{self.root}/report/{attempt}")
-        return attempt
-
-
-def ingest_day(rows: DataFrame) -> F.Column:
+    def compact(self) -> None:
+        """Copy the current generation into one attempt of a new generation, then make that the current one."""
+        commits, attempts = self.commits(), self.attempts()
+        number = len(self._records(f"{self.root}/generations", GENERATION_SCHEMA)) + 1
+        name, attempt = f"generation-{number}-{uuid.uuid4().hex[:8]}", "compacted"
+        folder = f"{self.root}/{name}"
+        self._write_times(self._read("times", TIMES_SCHEMA, attempts), f"{folder}/times/attempt={attempt}")
+        self.versions().write.mode("errorifexists").parquet(f"{folder}/versions/attempt={attempt}")
+        self._stored_report().coalesce(1).write.mode("errorifexists").parquet(f"{folder}/report/attempt={attempt}")
+        self._write_records(f"{folder}/commits/attempt={attempt}", [(c.batch_id, c.seq, attempt, c.reported) for c in commits], COMMIT_SCHEMA)
+        self._write_records(f"{self.root}/generations/attempt={number}", [(number, name)], GENERATION_SCHEMA)
+        self._folder = self._commits = None
+
+
+def ingest_day(rows: DataFrame) -> Column:
     return utc_date(epoch_millis(rows["ingested_at"], rows.schema["ingested_at"].dataType))
 
 
-def ingest_batches(events: DataFrame) -> list:
-    """The UTC dates of ``ingested_at``, in order: one batch per date."""
-    return [r.d for r in events.select(ingest_day(events).alias("d")).distinct().orderBy("d").collect()]
-
-
 def merge_by_ingest_date(
-    spark: SparkSession, events: DataFrame, root: str, report: bool = True, dates_per_merge: int = 1
+    spark: SparkSession, events: DataFrame, root: str, report: bool = True, dates_per_merge: int | None = None
 ) -> IncrementalSessions:
-    """Apply the rows of each ingest date in date order, resuming after the last
-    committed date.
+    """Apply the rows of each UTC date of ``ingested_at`` as a batch, resuming after the last committed date.
 
-    ``dates_per_merge`` > 1 is the catch-up mode for replaying a backlog: that
-    many consecutive pending dates are applied in one merge, each still
-    committed on its own.  The table after a merge is the same whatever the
-    grouping; only the states between the grouped dates are never written.
+    Pending dates are merged together, or ``dates_per_merge`` at a time; the
+    state after each date is kept either way.
     """
     table = IncrementalSessions(spark, root)
+    times = event_times(events.withColumn("batch_id", ingest_day(events).cast("string")), extra=("batch_id",))
     done = table.committed_batches()
-    keyed = events.withColumn("_ingest_date", ingest_day(events))
-    pending = [d for d in ingest_batches(events) if d.isoformat() not in done]
-    for i in range(0, len(pending), max(1, dates_per_merge)):
-        group = pending[i : i + dates_per_merge]
-        rows = keyed.where(F.col("_ingest_date").between(F.lit(group[0]), F.lit(group[-1])))
-        table.merge([d.isoformat() for d in group], rows, report=report)
+    pending = [r.batch_id for r in times.select("batch_id").distinct().orderBy("batch_id").collect() if r.batch_id not in done]
+    step = dates_per_merge or max(len(pending), 1)
+    for i in range(0, len(pending), step):
+        group = pending[i : i + step]
+        table.merge_batches(group, times.where(F.col("batch_id").between(group[0], group[-1])), report)
     return table
 
 
-# Catch-up size of the registered replays: about one month of arrivals per merge.
-REPLAY_DATES_PER_MERGE = 31
-
-
 def incremental_session_merge_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "incremental_session_merge")
-    table = merge_by_ingest_date(spark, usage_events(spark, folder), root, report=False, dates_per_merge=REPLAY_DATES_PER_MERGE)
-    return table.session_table()
+    return merge_by_ingest_date(spark, usage_events(spark, folder), root, report=False).session_table()
 
 
 def incremental_daily_report_upsert_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "incremental_daily_report_upsert")
-    table = merge_by_ingest_date(spark, usage_events(spark, folder), root, report=True, dates_per_merge=REPLAY_DATES_PER_MERGE)
-    return table.report()
+    return merge_by_ingest_date(spark, usage_events(spark, folder), root).report()
+
+
+def session_change_feed_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What each date's arrivals changed in the session table."""
+    root = new_run_folder(spark, "session_change_feed")
+    changes = merge_by_ingest_date(spark, usage_events(spark, folder), root, report=False).changes()
+    return changes.select(F.col("batch_id").cast("date").alias("ingest_date"), *changes.columns[1:])
+
+
+def session_table_compaction_from_tables(spark: SparkSession, folder: str, dates_per_merge: int = 120) -> DataFrame:
+    """The session table after several merges, a compaction, and a last merge into the compacted storage."""
+    root = new_run_folder(spark, "session_table_compaction")
+    events = usage_events(spark, folder)
+    last = events.select(ingest_day(events).alias("d")).agg(F.max("d")).first()[0]
+    earlier = events.where(ingest_day(events) < F.lit(last))
+    merge_by_ingest_date(spark, earlier, root, report=False, dates_per_merge=dates_per_merge).compact()
+    return merge_by_ingest_date(spark, events, root, report=False).session_table()
