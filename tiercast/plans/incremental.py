@@ -43,9 +43,6 @@ REPORT_SCHEMA = "day int, seq bigint, " + ", ".join(f"{c} bigint" for c in TIER_
 COMMIT_SCHEMA = "batch_id string, seq bigint, attempt string, reported boolean"
 GENERATION_SCHEMA = "number int, folder string"
 
-# Each day of an attempt is written as at most so many files.
-FILES_PER_DAY = 8
-
 
 def sessions_as_known(times: DataFrame, batches: DataFrame) -> DataFrame:
     """``user, day, seq, sessions``: each user-day of ``batches`` as it stood after that batch.
@@ -222,8 +219,8 @@ class IncrementalSessions:
     # --- writing --------------------------------------------------------------
 
     def _write_times(self, times: DataFrame, path: str) -> None:
-        spread = times.repartition("day", F.pmod(F.xxhash64("user"), F.lit(FILES_PER_DAY)))
-        spread.write.mode("errorifexists").partitionBy("day").parquet(path)
+        # One file per day, and more for a day too large for one task.
+        times.hint("rebalance", F.col("day")).write.mode("errorifexists").partitionBy("day").parquet(path)
 
     def merge(self, batch_id: str, rows: DataFrame, user_col: str = "user", time_col: str = "event_timestamp", report: bool = True) -> bool:
         """Apply one batch of events.  Returns False, and changes nothing, when it is committed already."""
