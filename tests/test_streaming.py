@@ -2,6 +2,8 @@
 
 import time
 
+import pytest
+
 from tests.compare import normalized
 from tests.rows import at
 from tiercast.operators.events import event_times
@@ -141,13 +143,17 @@ def test_watermarked_sessions_close_user_days(spark, tmp_path):
     assert _session_set(sessions.read()) == sorted(WATERMARKED_EXPECTED, key=str)
 
 
-def test_watermarked_sessions_restart_without_repeats(spark, tmp_path):
+@pytest.mark.parametrize("compactions", [0, 2])
+def test_watermarked_sessions_restart_without_repeats(spark, tmp_path, compactions):
     landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     _land(spark, landing, 0)
     _land(spark, landing, 1)
     query, sessions = start_watermarked_stream(_stream(spark, landing), state, ckpt, delay="1 hour")
     query.awaitTermination()
     assert _session_set(sessions.read()) == sorted(WATERMARKED_EXPECTED[:3], key=str)
+    for _ in range(compactions):
+        sessions.compact()
+        assert len(sessions.attempts()) == 1
     _land(spark, landing, 2)
     query, sessions = start_watermarked_stream(_stream(spark, landing), state, ckpt, delay="1 hour")
     query.awaitTermination()

@@ -29,6 +29,7 @@ TIMES_SCHEMA = "user string, t bigint, day int"
 SESSION_SCHEMA = (
     "user string, session_start_timestamp timestamp, session_end_timestamp timestamp, session_active_time int"
 )
+COMPACTION_SCHEMA = "through bigint, attempt string"
 _EPOCH_START = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -64,8 +65,37 @@ class WatermarkedSessions:
 
     def _times(self, attempts: list[str]) -> DataFrame:
         """Stored times of the given attempts; filters on ``day`` prune folders."""
-        times = self.spark.read.schema(TIMES_SCHEMA + ", attempt string").parquet(f"{self.root}/times")
-        return times.where(F.col("attempt").isin(attempts)).select("user", "t", "day")
+        if not attempts:
+            return self.spark.createDataFrame([], TIMES_SCHEMA)
+        base = f"{self.root}/times"
+        times = self.spark.read.schema(TIMES_SCHEMA).option("basePath", base).parquet(*[f"{base}/attempt={a}" for a in attempts])
+        return times.select("user", "t", "day")
+
+    def attempts(self) -> list[str]:
+        """The attempts whose times the next epoch reads: the last compaction and the epochs after it."""
+        self.spark.createDataFrame([], COMPACTION_SCHEMA).coalesce(1).write.mode("ignore").parquet(f"{self.root}/compactions/epoch=none")
+        done = self.spark.read.schema(COMPACTION_SCHEMA).parquet(f"{self.root}/compactions").select("through", "attempt").collect()
+        through, first = max(map(tuple, done), default=(-1, None))
+        return [first] * (first is not None) + [c["attempt"] for c in self.sessions.commits() if c["epoch"] > through]
+
+    def compact(self) -> None:
+        """Copy the times of the days still open into one attempt, then record that it replaces the earlier ones.
+
+        Sessions already emitted stay as they are.  A compaction that stops
+        before its record changes nothing.  Run it between epochs.
+        """
+        commits = self.sessions.commits()
+        if not commits:
+            return
+        through = commits[-1]["epoch"]
+        attempt = f"through-{EpochTable.new_attempt(through)}"
+        times = self._times(self.attempts())
+        high = self.high_water_ms()
+        if high is not None:
+            times = times.where(F.col("day") >= (high - self.delay_ms) // MS_PER_DAY)
+        times.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{self.root}/times/attempt={attempt}")
+        record = self.spark.createDataFrame([(through, attempt)], COMPACTION_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/compactions/epoch={attempt}")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         if self.sessions.is_committed(epoch):
@@ -78,8 +108,7 @@ class WatermarkedSessions:
         if previous is not None:
             # A day closes when the watermark reaches its end; later rows for it are dropped.
             rows = rows.where((F.col("day").cast("long") + 1) * F.lit(MS_PER_DAY) > F.lit(previous - self.delay_ms))
-        kept = rows.distinct().withColumn("attempt", F.lit(attempt))
-        kept.write.mode("append").partitionBy("attempt", "day").parquet(f"{self.root}/times")
+        rows.distinct().write.partitionBy("day").parquet(f"{self.root}/times/attempt={attempt}")
         batch_high = self._times([attempt]).agg(F.max("t")).first()[0]
         marks = [v for v in (previous, batch_high) if v is not None]
         high = max(marks) if marks else None
@@ -88,8 +117,7 @@ class WatermarkedSessions:
             out = self.spark.createDataFrame([], SESSION_SCHEMA)
         else:
             first_day, last_day = closed
-            attempts = [c["attempt"] for c in self.sessions.commits()] + [attempt]
-            times = self._times(attempts).where(F.col("day").between(first_day, last_day))
+            times = self._times(self.attempts() + [attempt]).where(F.col("day").between(first_day, last_day))
             out = self._session_rows(times)
         mark = None if high is None else _EPOCH_START + dt.timedelta(milliseconds=high)
         self.sessions.append(epoch, out, high_water=mark, attempt=attempt)
