@@ -5,7 +5,8 @@ starts as its bytes.  A segment tree over the ranks of neighbouring symbols
 holds the leftmost of the lowest-ranked pairs at its root; merging that pair
 changes at most three leaves.  A word of ``n`` bytes thus takes ``n log n``
 steps, so a text without a single blank costs little more than any other.
-Words met before are looked up.
+Words met before are looked up, and new short words of similar length are
+merged side by side, each with its tree in one row of a matrix.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,9 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 WORD_START = regex.compile(r"(?<=\S) ")
 STRETCH = 1 << 20
 
-KNOWN_WORDS = 400_000
-KNOWN_WORD_LENGTH = 64
+KNOWN_WORDS = 200_000
+SHORT_WORD = 64
+WORDS_AT_ONCE = 100_000
 NO_PAIR = 1 << 62
 PLACE_BITS = 40
 
@@ -93,86 +97,182 @@ def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], merged: l
     return [symbol for symbol in symbols if symbol >= 0]
 
 
-class ByteBpe(dict):
-    """Encodes and decodes with the content of a byte-level BPE tokenizer file.
+class PairTable:
+    """The ranks of symbol pairs, for one pair or arrays of them; all symbols are below ``spread``."""
 
-    As a dictionary it holds the ids (little-endian unsigned 32-bit bytes) of
-    words met before.
+    def __init__(self, ranks: dict[tuple[int, int], int], merged: list[int], spread: int):
+        self.ranks, self.merged, self.spread = ranks, merged, spread
+        self.symbols = np.array(merged, np.int64)
+        keys = np.array([(left * self.spread + right, rank) for (left, right), rank in ranks.items()], np.int64).reshape(-1, 2)
+        self.keys, self.values = keys[np.argsort(keys[:, 0])].T
+
+    def leaves(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The tree leaf of each pair; one with an unused place (-1) or without a rank is ``NO_PAIR``."""
+        keys = left * self.spread + right
+        at = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+        known = (self.keys[at] == keys) & (left >= 0) & (right >= 0)
+        return np.where(known, self.values[at] << PLACE_BITS | place, NO_PAIR)
+
+
+def merge_rows(symbols: np.ndarray, table: PairTable) -> None:
+    """``merge_pairs`` for many words at once, in place.
+
+    Each row holds one word, its number of columns is a power of two and at
+    least the last one is unused.  Unused places are -1.
     """
+    n_rows, leaves = symbols.shape
+    if not len(table.keys):
+        return
+    places = np.arange(leaves)
+    tree = np.full((n_rows, 2 * leaves), NO_PAIR)
+    tree[:, leaves:-1] = table.leaves(symbols[:, :-1], symbols[:, 1:], places[:-1])
+    for first in 2 ** np.arange(leaves.bit_length() - 2, -1, -1):
+        tree[:, first : 2 * first] = np.minimum(tree[:, 2 * first : 4 * first : 2], tree[:, 2 * first + 1 : 4 * first : 2])
+    following = np.tile(np.minimum(places + 1, leaves - 1), (n_rows, 1))
+    before = np.tile(places - 1, (n_rows, 1))  # place -1 is the unused last one
+    rows = np.arange(n_rows)
+    while len(rows := rows[tree[rows, 1] != NO_PAIR]):
+        root = tree[rows, 1]
+        place = root & ((1 << PLACE_BITS) - 1)
+        gone = following[rows, place]
+        after, previous = following[rows, gone], before[rows, place]
+        symbol = table.symbols[root >> PLACE_BITS]
+        symbols[rows, gone] = -1
+        symbols[rows, place] = symbol
+        following[rows, place] = after
+        before[rows, after] = place
+        tree[rows, leaves + gone] = NO_PAIR
+        tree[rows, leaves + place] = table.leaves(symbol, symbols[rows, after], place)
+        tree[rows, leaves + previous % leaves] = table.leaves(symbols[rows, previous], symbol, previous)
+        for leaf in (gone, place, previous % leaves):
+            node = leaves + leaf >> 1
+            for _ in range(leaves.bit_length() - 1):
+                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+                node >>= 1
+
+
+class ByteEncoder:
+    """Token ids by the content of a byte-level BPE tokenizer file, as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, tokenizer_file: str):
         whole = json.loads(tokenizer_file)
         vocabulary = whole["model"]["vocab"]
-        characters = byte_characters()
-        self.byte_ids = [vocabulary[c] for c in characters]
-        self.ranks, self.merged = {}, []
+        self.byte_ids = np.array([vocabulary[c] for c in byte_characters()], np.int64)
+        ranks, merged = {}, []
         for rank, (left, right) in enumerate(whole["model"]["merges"]):
-            self.ranks.setdefault((vocabulary[left], vocabulary[right]), rank)
-            self.merged.append(vocabulary[left + right])
+            ranks.setdefault((vocabulary[left], vocabulary[right]), rank)
+            merged.append(vocabulary[left + right])
+        self.pairs = PairTable(ranks, merged, max(vocabulary.values()) + 1)
         added = {token["content"]: token["id"] for token in whole["added_tokens"]}
         self.added = {content: np.array([i], "<u4").tobytes() for content, i in added.items()}
         # In a group, so that splitting keeps the markers; the longest first.
         markers = "|".join(map(regex.escape, sorted(added, key=len, reverse=True)))
         self.marker = regex.compile(f"({markers})") if added else None
-        to_byte = {ord(c): byte for byte, c in enumerate(characters)}
-        self.token_bytes = {i: bytes(map(to_byte.__getitem__, map(ord, token))) for token, i in vocabulary.items()}
-        self.token_bytes |= {i: content.encode() for content, i in added.items()}
+        self.known: dict[str, bytes] = {}
         self.assigned: set[str] = set()
         self.split_newer = Tokenizer.from_str(tokenizer_file).pre_tokenizer.pre_tokenize_str
 
-    def __missing__(self, word: str) -> bytes:
-        symbols = [self.byte_ids[byte] for byte in word.encode()]
-        ids = np.array(merge_pairs(symbols, self.ranks, self.merged), "<u4").tobytes()
-        if len(word) <= KNOWN_WORD_LENGTH:
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def words(self, text: str) -> Iterator[str]:
-        """The words of a text, found a stretch at a time."""
-        start = 0
-        while start < len(text):
-            cut = WORD_START.search(text, start + STRETCH)
-            end = cut.start() if cut else len(text)
-            stretch = text[start:end]
-            characters = set(stretch) - self.assigned
-            # Characters newer than Python's tables may be letters to the tokenizer alone.
-            if any(unicodedata.category(c) == "Cn" for c in characters):
-                yield from [stretch[a:b] for _, (a, b) in self.split_newer(stretch)]
+    def stretches(self, text: str) -> Iterator[list[str]]:
+        """The words and quoted markers of a text, a stretch at a time."""
+        for i, part in enumerate(self.marker.split(text) if self.marker else [text]):
+            if i % 2:
+                yield [part]
+                continue
+            start = 0
+            while start < len(part):
+                cut = WORD_START.search(part, start + STRETCH)
+                end = cut.start() if cut else len(part)
+                yield self.words(part[start:end])
+                start = end
+
+    def words(self, stretch: str) -> list[str]:
+        characters = set(stretch) - self.assigned
+        # Characters newer than Python's tables may be letters to the tokenizer alone.
+        if any(unicodedata.category(c) == "Cn" for c in characters):
+            return [stretch[a:b] for _, (a, b) in self.split_newer(stretch)]
+        self.assigned |= characters
+        return WORD.findall(stretch)
+
+    def learn(self, words: set[str]) -> None:
+        """Find the ids of new words."""
+        by_leaves = defaultdict(list)
+        for word in words:
+            spelt = word.encode()
+            if len(spelt) <= SHORT_WORD:
+                by_leaves[1 << len(spelt).bit_length()].append((word, spelt))
             else:
-                self.assigned |= characters
-                yield from WORD.findall(stretch)
-            start = end
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit bytes; quoted markers are one token each."""
-        parts = self.marker.split(text) if self.marker else [text]
-        return b"".join([self.added[p] if i % 2 else b"".join(map(self.__getitem__, self.words(p))) for i, p in enumerate(parts)])
+                ids = merge_pairs(self.byte_ids[list(spelt)].tolist(), self.pairs.ranks, self.pairs.merged)
+                self.known[word] = np.array(ids, "<u4").tobytes()
+        for leaves, group in by_leaves.items():
+            names, spelt = zip(*group)
+            symbols = np.full((len(group), leaves), -1)
+            lengths = np.fromiter(map(len, spelt), np.int64, len(group))
+            symbols[np.arange(leaves) < lengths[:, None]] = self.byte_ids[np.frombuffer(b"".join(spelt), np.uint8)]
+            merge_rows(symbols, self.pairs)
+            ends = (4 * (symbols >= 0).sum(1).cumsum()).tolist()
+            ids = symbols[symbols >= 0].astype("<u4").tobytes()
+            self.known.update((name, ids[start:end]) for name, start, end in zip(names, [0, *ends], ends))
+
+    def ids_of(self, parts: list[list[str]]) -> list[bytes]:
+        """The ids of each list of words.  Only short words are remembered."""
+        if len(self.known) > KNOWN_WORDS or not self.known:
+            self.known = dict(self.added)
+        new = set().union(*parts).difference(self.known)
+        self.learn(new)
+        found = [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        for word in new:
+            if len(word) > SHORT_WORD:
+                del self.known[word]
+        return found
+
+    def __call__(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text; a quoted marker is one token."""
+        found, waiting, size = [], [], 0
+
+        def finish() -> None:
+            for (i, _), ids in zip(waiting, self.ids_of([words for _, words in waiting])):
+                found[i].append(ids)
+            waiting.clear()
+
+        for i, text in enumerate(texts):
+            found.append([])
+            for words in self.stretches(text):
+                waiting.append((i, words))
+                size += len(words)
+                if size > WORDS_AT_ONCE:
+                    finish()
+                    size = 0
+        finish()
+        return [b"".join(ids) for ids in found]
+
+
+class ByteDecoder:
+    """The text of token ids; ids outside the vocabulary are passed over."""
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids; ids outside the vocabulary are passed over."""
-        tokens = map(self.token_bytes.get, np.frombuffer(ids, "<u4").tolist())
-        return b"".join([t for t in tokens if t is not None]).decode("utf-8", "replace")
-
-
-def _encode_batches(tokenizer_file: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    bpe = ByteBpe(tokenizer_file)
-    for texts in batches:
-        yield pa.array([None if text is None else bpe.encode(text) for text in texts.to_pylist()], pa.binary())
+    def __init__(self, tokenizer_file: str):
+        whole = json.loads(tokenizer_file)
+        to_byte = {c: byte for byte, c in enumerate(byte_characters())}
+        self.tokens = {i: bytes(map(to_byte.__getitem__, token)) for token, i in whole["model"]["vocab"].items()}
+        self.tokens |= {token["id"]: token["content"].encode() for token in whole["added_tokens"]}
 
+    def __call__(self, ids: bytes) -> str:
+        found = np.frombuffer(ids, "<u4")
+        parts = []
+        for start in range(0, len(found), STRETCH):
+            tokens = map(self.tokens.get, found[start : start + STRETCH].tolist())
+            parts.append(b"".join(filter(None, tokens)))
+        return b"".join(parts).decode("utf-8", "replace")
 
-def _decode_batches(tokenizer_file: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    bpe = ByteBpe(tokenizer_file)
-    for ids in batches:
-        yield pa.array([None if i is None else bpe.decode(i) for i in ids.to_pylist()], pa.string())
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> ByteEncoder:
+    """One encoder per Python worker, which outlives tasks and keeps the words it knows."""
+    return ByteEncoder(tokenizer_file)
 
-def _arrow_column(function, tokenizer_file: str, kind: str, column: Column) -> Column:
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(tokenizer_file, batches)
 
-    return F.arrow_udf(apply, kind)(column)
+@lru_cache(maxsize=1)
+def decoder(tokenizer_file: str) -> ByteDecoder:
+    return ByteDecoder(tokenizer_file)
 
 
 def token_ids(text: Column, tokenizer_file: str) -> Column:
@@ -181,12 +281,37 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
     ``tokenizer_file`` comes from ``read_tokenizer``.  An empty text has no
     ids and null stays null.
     """
-    return _arrow_column(_encode_batches, tokenizer_file, "binary", text)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = encoder(tokenizer_file)(text.as_py() or "" for text in texts)
+        return pa.array(ids, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(encode, "binary")(text)
 
 
 def decoded_text(ids: Column, tokenizer_file: str) -> Column:
     """The text of a column made by ``token_ids``; null stays null."""
-    return _arrow_column(_decode_batches, tokenizer_file, "string", ids)
+
+    def decode(coded: pa.Array) -> pa.Array:
+        text_of = decoder(tokenizer_file)
+        return pa.array((text_of(ids.as_py()) if ids.is_valid else None for ids in coded), pa.string())
+
+    return F.arrow_udf(decode, "string")(ids)
+
+
+def token_ids_and_text(text: Column, tokenizer_file: str) -> Column:
+    """STRUCT<ids, text>: ``token_ids`` and the text decoded from them.
+
+    Both happen in one Python worker, so the ids cross to it only once.
+    """
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = encoder(tokenizer_file)(text.as_py() or "" for text in texts)
+        mask = texts.is_null()
+        again = map(decoder(tokenizer_file), ids)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(again, pa.string())], ["ids", "text"], mask=mask)
+
+    return F.arrow_udf(encode_and_decode, "ids binary, text string")(text)
 
 
 def read_tokenizer(tokenizer_dir: str | None = None) -> str:
@@ -200,12 +325,11 @@ def document_token_digests(spark: SparkSession, folder: str, tokenizer_dir: str
 
     Null texts count as empty.  Repeated rows give repeated results.
     """
-    tokenizer_file = read_tokenizer(tokenizer_dir)
-    docs = read_table(spark, folder, "documents")
-    ids = docs.select("doc_id", token_ids(F.coalesce("text", F.lit("")), tokenizer_file).alias("ids"))
-    return ids.select(
+    text = F.coalesce("text", F.lit(""))
+    coded = read_table(spark, folder, "documents").select("doc_id", token_ids_and_text(text, read_tokenizer(tokenizer_dir)).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_text(F.col("ids"), tokenizer_file).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )

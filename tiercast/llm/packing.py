@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.llm.bpe import ByteBpe
+from tiercast.llm.bpe import ByteEncoder
 from tiercast.sources.tables import read_table
 
 # The pre-tokenizer pattern of the byte-level BPE vocabulary.  Where no two
@@ -67,7 +67,7 @@ class ByteTokens:
         make = lambda name, pattern: tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens=vocabulary.added)
         self.any_spaces = make("any_spaces", SPLIT_PATTERN)
         self.single_spaces = make("single_spaces", SINGLE_SPACE_PATTERN)
-        self.any_length = cache(lambda: ByteBpe(vocabulary.tokenizer_file))
+        self.any_length = cache(lambda: ByteEncoder(vocabulary.tokenizer_file))
 
     def __call__(self, text: str) -> bytes:
         runs = any(pair in text for pair in SPACE_PAIRS) or OTHER_SPACE.search(text)
@@ -75,7 +75,7 @@ class ByteTokens:
         try:
             return np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
         except ValueError:  # a run of blanks too long for the pattern's backtracking
-            return self.any_length().encode(text)
+            return self.any_length()([text])[0]
 
 
 def assign_pieces(
