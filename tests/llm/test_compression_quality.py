@@ -1,6 +1,7 @@
 import numpy as np
 
-from tiercast.llm.compression_quality import document_quality_scores, fit_compression_model, score_quality
+from tiercast.llm.labelled_sample import spread_pieces
+from tiercast.llm.compression_quality import dictionary, document_quality_scores, fit_compression_model, score_quality
 
 
 def made_up_rows(n):
@@ -17,6 +18,15 @@ def test_model_separates_and_handles_odd_rows(spark):
     assert fit_compression_model([]).scores(["any text"]).tolist() == [0.5]
 
 
+def test_long_texts_give_pieces_from_start_to_end(spark):
+    text = "start " + "x" * 50_000 + " middle " + "y" * 50_000 + " end"
+    made = dictionary([text, "short"], 4_000)
+    assert len(made) <= 4_001 and all(part in made for part in (b"short", b"start", b"xx", b"yy", b" end"))
+    docs = spark.createDataFrame([(text,), ("short",), ("",)], "text string")
+    long, short, empty = (r[0] for r in docs.select(spread_pieces(docs["text"], 4_000)).collect())
+    assert len(long) == 4_000 and long.startswith("start") and long.endswith(" end") and (short, empty) == ("short", "")
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     out = document_quality_scores(spark, sf001)

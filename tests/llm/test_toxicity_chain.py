@@ -1,6 +1,6 @@
 import numpy as np
 
-from tiercast.llm.toxicity_chain import document_toxicity, fit_chain, with_chain_scores, without_toxic_documents, word_features
+from tiercast.llm.toxicity_chain import SampleFeatures, document_toxicity, fit_chain, with_chain_scores, without_toxic_documents, word_features
 
 
 def made_up_texts(n):
@@ -20,15 +20,15 @@ def test_word_features():
 
 def test_chain_learns_each_category():
     texts, labels = made_up_texts(240)
-    model = fit_chain(texts, labels)
+    model = fit_chain(SampleFeatures.of(texts), labels)
     assert ((model.predict(texts) >= 0.5) == labels).all()
     assert len(model.models[1].chained) == 1
-    assert fit_chain([], np.zeros((0, 2))).predict(["a"]).tolist() == [[0.5, 0.5]]
+    assert fit_chain(SampleFeatures.of([]), np.zeros((0, 2))).predict(["a"]).tolist() == [[0.5, 0.5]]
 
 
 def test_scores_keep_rows_and_columns(spark):
     texts, labels = made_up_texts(120)
-    model = fit_chain(texts, labels)
+    model = fit_chain(SampleFeatures.of(texts), labels)
     docs = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (None, "nastyword plain", "b"), (3, "", None)], "doc_id long, text string, row string")
     out = with_chain_scores(docs, model, ["junk", "toxicity"])
     assert out.columns == ["doc_id", "text", "row", "chain"] and out.count() == 4
@@ -43,3 +43,12 @@ def test_held_labels_and_filter(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = without_toxic_documents(spark, docs, sf001)
     assert kept.schema == docs.schema and 0.85 < kept.count() / docs.count() < 0.97
+
+
+def test_learns_from_the_end_of_long_texts(spark, tmp_path):
+    """Made-up texts of 60,000 characters whose only telling word is the last."""
+    rows = [(i, "plain words " * 5000 + ("nastyword" if i % 2 else "friendly"), 1, i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int, toxic int")
+    table.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    table.select("doc_id", "quality", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    assert all(r.toxic == bool(r.doc_id % 2) for r in document_toxicity(spark, str(tmp_path)).collect())

@@ -17,19 +17,28 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.llm.labelled_sample import labelled_sample
+from tiercast.llm.labelled_sample import labelled_sample, spread_pieces
 from tiercast.sources.tables import read_table
 
 LEVEL = 9
 
 
-def dictionary(texts: list[str], size: int) -> bytes:
-    """An equal share of each text, shortest texts whole, up to ``size`` bytes in all."""
+def dictionary(texts: list[str], size: int, piece: int = 400) -> bytes:
+    """An equal share of each text, shortest texts whole, up to ``size`` bytes in all.
+
+    The share of a longer text is made of pieces from its start to its end.
+    """
     encoded = sorted((t.encode() for t in texts), key=len)
     parts, left = [], size
     for i, data in enumerate(encoded):
-        parts.append(data[: left // (len(encoded) - i)])
-        left -= len(parts[-1])
+        share = left // (len(encoded) - i)
+        if len(data) > share:
+            count = max(1, share // piece)
+            length = share // count
+            starts = np.linspace(0, len(data) - length, count).astype(int).tolist()
+            data = b"".join(data[start : start + length] for start in starts)
+        parts.append(data)
+        left -= len(data)
     return b"\n".join(parts)
 
 
@@ -104,13 +113,15 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str, sample_rows: int = 6000, sample_chars: int = 4000) -> DataFrame:
     """Quality of every document, learnt from labels outside the held-out third of ids.
 
-    Fits on at most ``sample_rows`` labelled documents and ``sample_chars``
-    characters of each; scoring reads whole texts.
+    Fits on at most ``sample_rows`` labelled documents.  Of texts longer than
+    ``sample_chars`` it takes that much in pieces from start to end; scoring
+    reads whole texts.
     """
     docs = read_table(spark, folder, "documents")
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3
-    rows = labelled_sample(docs, read_table(spark, folder, "labels"), ["quality"], sample_rows, sample_chars, fold != 1)
-    model = fit_compression_model([(r.text, r.quality) for r in rows])
+    sample = labelled_sample(docs, read_table(spark, folder, "labels"), ["quality"], sample_rows, fold != 1)
+    rows = sample.select("doc_id", spread_pieces(F.col("text"), sample_chars).alias("text"), "quality").collect()
+    model = fit_compression_model([(r.text, r.quality) for r in sorted(set(rows), key=lambda r: (r.doc_id, r.text))])
     return score_quality(docs, model).select(
         "doc_id", (fold == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -9,15 +9,18 @@ learns from a score that already knew the answer.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.llm.labelled_sample import labelled_sample
+from tiercast.runtime import new_run_folder
 from tiercast.sources.tables import read_table
 
 PUNCTUATION = ".,;:!?\"'()[]*%$&#|<>"
@@ -31,6 +34,15 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEMS if len(word) > n)] if word else []
 
 
+def feature_counts(text: str) -> Counter:
+    """How often each feature occurs in a text."""
+    bag = Counter()
+    for word, n in Counter(text.split()).items():
+        for feature in word_features(word):
+            bag[feature] += n
+    return bag
+
+
 class Vocabulary(dict):
     """Column numbers of each word's features; words without any map to an empty tuple."""
 
@@ -84,21 +96,19 @@ class SampleFeatures:
 
     @classmethod
     def of(cls, texts: list[str]) -> SampleFeatures:
-        number: dict[str, int] = {}
-        rows, columns, counts = [], [], []
-        for i, text in enumerate(texts):
-            bag = Counter()
-            for word, n in Counter(text.split()).items():
-                for feature in word_features(word):
-                    bag[number.setdefault(feature, len(number))] += n
-            rows.append(np.full(len(bag), i, np.int32))
-            columns.append(np.fromiter(bag.keys(), np.int32, len(bag)))
-            counts.append(np.fromiter(bag.values(), np.int32, len(bag)))
-        row, column, count = (np.concatenate([np.zeros(0, np.int32), *parts]) for parts in (rows, columns, counts))
-        common = np.bincount(column, minlength=len(number)) >= 5
+        found = [(i, *pair) for i, text in enumerate(texts) for pair in feature_counts(text).items()]
+        rows, features, counts = zip(*found) if found else ((), (), ())
+        return cls.from_counts(np.array(rows, np.int32), pa.array(features, pa.string()), np.array(counts, np.int32))
+
+    @classmethod
+    def from_counts(cls, row: np.ndarray, features: pa.Array, count: np.ndarray) -> SampleFeatures:
+        """From parallel arrays: a text's number, a feature it holds, and how often."""
+        coded = features.dictionary_encode()
+        column = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        common = np.bincount(column, minlength=len(coded.dictionary)) >= 5
         place = np.cumsum(common) - 1
         kept = common[column]
-        names = [name for name, use in zip(number, common) if use]
+        names = coded.dictionary.filter(pa.array(common, pa.bool_())).to_pylist()
         return cls(names, row[kept], place[column[kept]], np.log1p(count[kept]))
 
     def telling(self, rows: np.ndarray, y: np.ndarray, size: int) -> np.ndarray:
@@ -148,16 +158,17 @@ class ToxicityChain:
         return out
 
 
-def fit_chain(texts: list[str], labels: np.ndarray, size: int = 400, folds: int = 3) -> ToxicityChain:
+def fit_chain(sample: SampleFeatures, labels: np.ndarray, size: int = 400, folds: int = 3) -> ToxicityChain:
     """One model per column of ``labels``; each learns from out-of-fold predictions of those before it.
 
-    Without any labelled text every category has probability one half.
+    ``labels`` has a row per sample text.  Without any every category has
+    probability one half.
     """
-    sample, models, earlier = SampleFeatures.of(texts), [], np.zeros((len(texts), 0))
-    fold, every = np.arange(len(texts)) % folds, np.ones(len(texts), bool)
+    models, earlier = [], np.zeros((len(labels), 0))
+    fold, every = np.arange(len(labels)) % folds, np.ones(len(labels), bool)
     for y in labels.astype(float).T:
         models.append(fit_linear(sample, every, earlier, y, size)[0])
-        unseen = np.zeros(len(texts))
+        unseen = np.zeros(len(labels))
         for i in range(folds):
             unseen[fold == i] = fit_linear(sample, fold != i, earlier, y, size)[1][fold == i]
         earlier = np.column_stack([earlier, unseen])
@@ -184,28 +195,50 @@ def with_chain_scores(docs: DataFrame, model: ToxicityChain, categories: list[st
     return kept.select(row, score(F.coalesce("text", F.lit(""))).alias("chain")).select("row.*", "chain")
 
 
-def fitted_chain(spark: SparkSession, folder: str, sample_rows: int, sample_chars: int) -> ToxicityChain:
-    labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    rows = labelled_sample(read_table(spark, folder, "documents"), labels, ["junk", "toxic"], sample_rows, sample_chars)
-    return fit_chain([r.text for r in rows], np.array([(r.junk, r.toxic) for r in rows]).reshape(len(rows), 2))
+def fitted_chain(spark: SparkSession, folder: str, sample_rows: int) -> ToxicityChain:
+    """The chain learnt from at most ``sample_rows`` labelled documents.
 
-
-def document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 3000, sample_chars: int = 8000) -> DataFrame:
+    Spark tasks count the features of their whole texts; only features that
+    five of these texts share reach Spark's driver.
+    """
+    labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    sample = labelled_sample(read_table(spark, folder, "documents"), labels, ["junk", "toxic"], sample_rows)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                bag = feature_counts(text)
+                columns = [pa.array([doc_id] * len(bag), pa.int64()), pa.array(list(bag), pa.string()), pa.array(list(bag.values()), pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "feature", "count"])
+
+    path = new_run_folder(spark, "toxicity_chain")
+    sample.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(count, "doc_id bigint, feature string, count int").write.parquet(path)
+    counts = spark.read.parquet(path)
+    shared = counts.groupBy("feature").agg(F.count(F.lit(1)).alias("texts")).where("texts >= 5")
+    found = counts.join(shared, "feature", "left_semi").orderBy("doc_id", "feature").toArrow()
+    marks = {r.doc_id: (r.junk, r.toxic) for r in sample.drop("text").distinct().collect()}
+    ids = np.array(sorted(marks), np.int64)
+    row = np.searchsorted(ids, found["doc_id"].to_numpy()).astype(np.int32)
+    features = SampleFeatures.from_counts(row, found["feature"].combine_chunks(), found["count"].to_numpy())
+    return fit_chain(features, np.array([marks[i] for i in ids.tolist()]).reshape(len(ids), 2))
+
+
+def document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 3000) -> DataFrame:
     """Probabilities of junk and of toxicity for every document, and the verdict ``toxic``.
 
-    The chain is fitted on at most ``sample_rows`` labelled documents and
-    ``sample_chars`` characters of each; scoring reads whole texts.
+    The chain is fitted on at most ``sample_rows`` labelled documents.  Both
+    fitting and scoring read whole texts.
     """
-    model = fitted_chain(spark, folder, sample_rows, sample_chars)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = with_chain_scores(docs, model, ["junk", "toxicity"])
+    scored = with_chain_scores(docs, fitted_chain(spark, folder, sample_rows), ["junk", "toxicity"])
     return scored.select("doc_id", "chain.junk", "chain.toxicity", (F.col("chain.toxicity") >= 0.5).alias("toxic"))
 
 
-def without_toxic_documents(
-    spark: SparkSession, docs: DataFrame, folder: str, sample_rows: int = 3000, sample_chars: int = 8000
-) -> DataFrame:
-    """The rows of ``docs`` that the chain does not hold to be toxic, with their columns unchanged."""
-    model = fitted_chain(spark, folder, sample_rows, sample_chars)
+def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str, sample_rows: int = 3000) -> DataFrame:
+    """The rows of ``docs`` that the chain does not hold to be toxic, with their columns unchanged.
+
+    Null and empty texts hold nothing toxic and stay, as do repeated rows.
+    """
+    model = fitted_chain(spark, folder, sample_rows)
     scored = with_chain_scores(docs.select(F.struct("*").alias("doc"), "text"), model, ["junk", "toxicity"])
     return scored.where("chain.toxicity < 0.5").select("doc.*")
