@@ -176,3 +176,14 @@ def test_watermarked_closed_days_equal_batch_sessions(spark, tmp_path):
     closed = [(k * 10 + n, "u1" if n % 2 else None, at(t), at(t)) for k, times in enumerate(days[:2]) for n, t in enumerate(times)]
     batch = session_information(event_times(spark.createDataFrame(closed, SCHEMA))).drop("cohort_status")
     assert _session_set(sessions.read()) == _session_set(batch)
+
+
+def test_landing_files_of_any_width(spark, tmp_path):
+    """A made-up file with forty columns, quoted fields and a short line."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    names = [f"extra{i}" for i in range(35)] + ["event_type", "device", "client_note", "user", "event_timestamp"]
+    rows = [",".join([*["x"] * 34, '"a,b"', "login", "", '"say ""hi"", twice"', "u9", "2025-01-01 10:00:00"]), "x,y"]
+    (folder / "wide.csv").write_text("\n".join([",".join(names), *rows]) + "\n", encoding="utf-8")
+    got = landing_file_lines(spark, str(folder), stream=False).orderBy("line_number").collect()
+    assert [tuple(r)[1:] for r in got] == [(2, "2025-01-01 10:00:00", "login", "u9", None, 'say "hi", twice'), (3, *[None] * 5)]

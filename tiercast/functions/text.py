@@ -65,6 +65,17 @@ def csv_field(value: Column) -> Column:
     return F.when(text.isNull(), F.lit("")).when(text.rlike(CSV_SPECIAL), quoted).otherwise(text)
 
 
+def csv_fields(line: Column) -> Column:
+    """The fields of a comma-separated line as an array of texts, however many there are.
+
+    Double-quoted fields are unquoted; an empty field without quotes is null.
+    """
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*(?:""[^"]*)*"|[^,]*)'), F.lit(1))
+    inner = lambda field: F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    quoted = lambda field: field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    return F.transform(written, lambda field: F.when(quoted(field), inner(field)).when(field != "", field))
+
+
 def format_millis(ms: Column, legacy: bool = False) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS`` in UTC; the legacy style drops trailing fraction
     zeros but keeps one digit (``08.0``, ``33.02``, ``43.424``)."""

@@ -8,16 +8,16 @@ read with :func:`landing_file_lines`, which keeps each line's file and number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiercast.functions.text import csv_fields
 from tiercast.sources.feed import event_feed_rejects, load_event_feed
 from tiercast.streaming.epochs import EpochTable
 
 EVENT_SCHEMA = "source_file string, line_number int, user string, event_timestamp timestamp, event_type string, device string"
 REJECT_SCHEMA = "source_file string, line_number int, raw_event_timestamp string, user string, reason string"
-MAX_FIELDS = 16
 
 
 def landing_file_lines(spark: SparkSession, path: str, source_pattern: str = r"(landing/.*)$", stream: bool = True) -> DataFrame:
@@ -32,15 +32,13 @@ def landing_file_lines(spark: SparkSession, path: str, source_pattern: str = r"(
     files = reader.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(path)
     files = files.select(F.regexp_extract(F.col("_metadata.file_path"), source_pattern, 1).alias("source_file"), "value")
     lines = files.select("source_file", F.split(F.col("value"), "\r?\n").alias("lines"))
-    header = F.split(F.element_at("lines", 1), ",")
+    header = csv_fields(F.element_at("lines", 1))
     exploded = lines.select("source_file", header.alias("header"), F.posexplode("lines").alias("pos", "line"))
-    body = exploded.where((F.col("pos") > 0) & (F.col("line") != ""))
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-    fields = F.from_csv(F.col("line"), schema, {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    values = F.array(*[fields[f"c{i}"] for i in range(MAX_FIELDS)])
+    body = exploded.where((F.col("pos") > 0) & (F.col("line") != "")).withColumn("fields", csv_fields(F.col("line")))
 
-    def field(name: str):
-        return F.element_at(values, F.array_position(F.col("header"), name).cast("int"))
+    def field(name: str) -> Column:
+        # Null where the header lacks the name or the line ends before it.
+        return F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
 
     return body.select(
         "source_file",
