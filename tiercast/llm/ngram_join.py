@@ -2,12 +2,12 @@
 
 Think of the matrix with a row per document and a column per n-gram: its
 product with its own transpose counts the n-grams each two documents share.
-The product runs in two blocks of columns.  The first holds, for each
-document, only its rarest n-grams: as many as any partner above the limit
-must touch.  From the place of a shared n-gram and the set sizes follows how
-large the overlap can still be, and pairs below the required size go, as do
-those whose short parity sketches differ in too many slots.  For the pairs
-left, the second block counts the whole overlap.
+The product runs in blocks of columns.  The first holds, for each document,
+only its rarest n-grams: as many as any partner above the limit must touch.
+From the place of a shared n-gram and the set sizes follows how large the
+overlap can still be, and pairs below the required size go, as do those whose
+short parity sketches differ in too many slots.  For the pairs left, the
+shared n-grams of all columns are counted block by block and added up.
 
 Documents with equal sets are one row.  The first block starts with one
 partner per n-gram, the list's smallest set, and then another; documents
@@ -32,8 +32,9 @@ from tiercast.runtime import shared_dir
 from tiercast.sources.tables import read_table
 
 SLOT_BITS = 16
-SKETCH_SLOTS = 1024
-BROADCAST_PAIRS = 100_000
+BROADCAST_PAIRS = 500_000
+BLOCK_NGRAMS = 1 << 14
+COPIES_PER_TASK = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,51 +105,123 @@ def ngram_sets(docs: DataFrame, schema: str, fields: Callable[[np.ndarray], tupl
 
 
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
-    """Whether an odd number of ``hashes`` falls into each of the slots, 64 slots to a number.
+    """Whether an odd number of ``hashes`` falls into each slot, 64 slots to a number.
 
-    The sketches of two sets differ in no more slots than the sets have
-    elements of their own, which bounds their overlap from above.
+    There are at least as many slots as hashes, a power of two.  The sketches
+    of two sets differ in no more slots than the sets have elements of their
+    own, which bounds their overlap from above.
     """
-    odd = np.bincount((hashes % np.uint64(SKETCH_SLOTS)).astype(np.int64), minlength=SKETCH_SLOTS) & 1
+    slots = max(64, 1 << max(0, len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def folded(sketch: Column, size: Column) -> Column:
+    """``sketch`` with ``size`` numbers, as if it had been made with fewer slots."""
+
+    def slots(i: Column) -> Column:
+        return F.aggregate(F.sequence(i, F.size(sketch) - 1, size), F.lit(0).cast("bigint"), lambda odd, j: odd.bitwiseXOR(F.get(sketch, j)))
+
+    return F.when(F.size(sketch) == size, sketch).otherwise(F.transform(F.sequence(F.lit(0), size - 1), slots))
+
+
 def sketches_allow(a: Column, b: Column, limit: Limit) -> Column:
     """Whether sets ``a`` and ``b`` (``n``, ``sketch``) may reach the limit."""
-    apart = sum(F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_SLOTS // 64))
+    size = F.least(F.size(a["sketch"]), F.size(b["sketch"]))
+    differing = F.zip_with(folded(a["sketch"], size), folded(b["sketch"], size), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
     return limit.reached((a["n"] + b["n"] - apart) / 2, a["n"], b["n"])
 
 
+def set_mark(hashes: np.ndarray) -> int:
+    """Tells the sets of several texts under one ``doc_id`` apart."""
+    return int(np.bitwise_xor.reduce(hashes).view(np.int64)) if len(hashes) else 0
+
+
+def column_blocks(docs: DataFrame, wanted: DataFrame, size: int, small: bool) -> DataFrame:
+    """The n-grams of the ``wanted`` sets (``doc``, ``mark``, ``blocks``, more columns), cut by hash into ``blocks`` rows.
+
+    Repeated rows of ``docs`` give one set per task.
+    """
+    keys = wanted.columns
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(F.broadcast(wanted) if small else wanted, "doc")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()
+        for batch in batches:
+            last, hashes = None, None
+            for i in range(len(batch)):
+                key = tuple(batch.column(name)[i].as_py() for name in keys)
+                text = batch.column("text")[i].as_py()
+                if key in done:
+                    continue
+                if last is None or text != last:
+                    last, hashes = text, ngram_hashes(text, size)
+                row = dict(zip(keys, key))
+                if set_mark(hashes) != row["mark"]:
+                    continue
+                done.add(key)
+                bounds = [(block << 64) // row["blocks"] for block in range(1, row["blocks"])]
+                parts = np.split(hashes, np.searchsorted(hashes, np.array(bounds, dtype=np.uint64)))
+                arrays = [pa.array([value] * len(parts), pa.int64()) for value in key]
+                grams = pa.array([part.view(np.int64) for part in parts], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(range(len(parts)), pa.int64()), grams], [*keys, "block", "grams"])
+
+    return texts.select(*keys, "text").mapInArrow(cut, ", ".join(f"{key} bigint" for key in keys) + ", block bigint, grams array<bigint>")
+
+
 def verified(pairs: DataFrame, about: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole n-gram sets reach the limit; ``about`` has each set's size and sketch."""
+    """The ``pairs`` (``a``, ``b``) whose whole n-gram sets reach the limit; ``about`` has each set's size, mark and sketch.
+
+    Each set travels once per pair, to the blocks of its partner ``a``.  The
+    partner's blocks are repeated for every thousand or so of its pairs, so
+    that no task gets all of them.
+    """
     near = pairs.join(about.toDF("a", "left"), "a").join(about.toDF("b", "right"), "b")
-    near = near.where(sketches_allow(F.col("left"), F.col("right"), limit)).select("a", "b").distinct().checkpoint()
-    named = near.select("a").union(near.select("b")).distinct()
-    if near.count() <= BROADCAST_PAIRS:  # at most two ids each; beyond that the texts are shuffled
-        named = F.broadcast(named)
-    texts = docs.join(named, docs["doc_id"] == named["a"], "left_semi")
-    sets = ngram_sets(texts, "grams array<bigint>", lambda h: (h.view(np.int64),), limit.ngram_words)
-    sets = sets.dropDuplicates(["doc_id", "grams"]).checkpoint()
-    both = near.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.where(limit.reached(shared, F.size("left"), F.size("right"))).select("a", "b").distinct().checkpoint()
+    near = near.where(sketches_allow(F.col("left"), F.col("right"), limit))
+    n = F.col("left.n") + F.col("right.n")
+    near = near.select(
+        "a",
+        "b",
+        F.col("left.mark").alias("a_mark"),
+        F.col("right.mark").alias("mark"),
+        F.ceil(n / (2 * BLOCK_NGRAMS)).alias("blocks"),
+        F.ceil(limit.percent * n / (100 + limit.percent)).alias("needed"),
+    )
+    near = near.distinct().checkpoint()
+    small = near.count() <= BROADCAST_PAIRS  # a few numbers each; beyond that the texts are shuffled
+    tasks = near.groupBy("a").agg(F.ceil(F.count("*") / COPIES_PER_TASK).alias("tasks"))
+    near = near.join(tasks, "a").withColumn("task", F.pmod(F.xxhash64("b"), "tasks")).drop("tasks")
+
+    place = ["a", "a_mark", "blocks", "task"]
+    partners = near.select(*place).distinct().select(F.col("a").alias("doc"), F.col("a_mark").alias("mark"), "blocks", "task")
+    left = column_blocks(docs, partners, limit.ngram_words, small).dropDuplicates(["doc", "mark", "blocks", "task", "block"])
+    right = column_blocks(docs, near.withColumnRenamed("b", "doc"), limit.ngram_words, small)
+    both = right.join(left.toDF(*place, "block", "others"), [*place, "block"])
+    pair = ["a", "a_mark", "doc", "mark", "needed"]
+    # Repeated rows count a block once.
+    counted = both.groupBy(*pair, "block").agg(F.max(F.size(F.array_intersect("grams", "others"))).alias("shared"))
+    total = counted.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    return total.where("shared >= needed").select("a", F.col("doc").alias("b")).distinct().checkpoint()
 
 
 def set_links(entries: DataFrame, about: DataFrame, docs: DataFrame, limit: Limit) -> DataFrame:
     """Links that connect all sets of ``entries`` (``gram``, ``at``, ``doc``, ``n``) that reach the limit.
 
-    ``about`` holds each set's ``doc_id`` and ``about`` (``n``, ``sketch``).
+    ``about`` holds each set's ``doc_id`` and ``about`` (``n``, ``mark``, ``sketch``).
     """
 
     def possible(a: str, b: str) -> Column:
         rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
         return limit.reached(rest, F.col(f"{a}.n"), F.col(f"{b}.n"))
 
-    one = F.struct("n", "doc", "at")
     in_list = W.partitionBy("gram").orderBy("n", "doc")
-    listed = entries.select("gram", one.alias("x"), F.first(one).over(in_list).alias("y"), F.lead("doc").over(in_list).alias("next"))
+    first = [F.first(name).over(in_list).alias(f"first_{name}") for name in ("n", "doc", "at")]
+    listed = entries.select("gram", "n", "doc", "at", *first, F.lead("doc").over(in_list).alias("next"))
     # Most rare n-grams stand in one document only and end here.
-    listed = listed.where((F.col("x.doc") != F.col("y.doc")) | F.col("next").isNotNull()).select("gram", "x", "y").checkpoint()
+    listed = listed.where("doc <> first_doc or next is not null")
+    smallest = F.struct(F.col("first_n").alias("n"), F.col("first_doc").alias("doc"), F.col("first_at").alias("at"))
+    listed = listed.select("gram", F.struct("n", "doc", "at").alias("x"), smallest.alias("y")).checkpoint()
 
     stars = listed.where((F.col("x.doc") != F.col("y.doc")) & possible("x", "y"))
     links = verified(stars.select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct(), about, docs, limit)
@@ -189,18 +262,25 @@ def ngram_components(docs: DataFrame, limit: Limit = Limit()) -> DataFrame:
     def describe(hashes: np.ndarray) -> tuple:
         n = len(hashes)
         order = np.argsort(frequency[hashes >> np.uint64(64 - SLOT_BITS)], kind="stable")[: limit.leading(n) if n else 0]
-        return n, xxhash.xxh3_128_digest(hashes.tobytes()) if n else None, parity_sketch(hashes), hashes[order].view(np.int64)
+        signature = xxhash.xxh3_128_digest(hashes.tobytes()) if n else None
+        return n, set_mark(hashes), signature, parity_sketch(hashes), hashes[order].view(np.int64)
 
-    rows = ngram_sets(docs, "n bigint, signature binary, sketch array<bigint>, leading array<bigint>", describe, limit.ngram_words).checkpoint()
+    schema = "n bigint, mark bigint, signature binary, sketch array<bigint>, leading array<bigint>"
+    rows = ngram_sets(docs, schema, describe, limit.ngram_words).checkpoint()
     classes = rows.where("n > 0 and doc_id is not null").groupBy("signature").agg(F.min("doc_id").alias("doc"))
     leading = rows.join(classes, (rows["doc_id"] == classes["doc"]) & (rows["signature"] == classes["signature"]), "left_semi")
     entries = leading.select(F.posexplode("leading").alias("at", "gram"), F.col("doc_id").alias("doc"), F.col("n").cast("int").alias("n"))
-    about = leading.select("doc_id", F.struct("n", "sketch").alias("about")).distinct().checkpoint()
+    about = leading.select("doc_id", F.struct("n", "mark", "sketch").alias("about")).distinct().checkpoint()
     links = set_links(entries, about, docs, limit)
-    copies = rows.join(classes, "signature").where("doc_id <> doc").select(F.col("doc").alias("a"), F.col("doc_id").alias("b"))
-    found = connected_components(links.union(copies))
-    return rows.join(found, rows["doc_id"] == found["node"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+
+    # Copies take their class's component; only ids with several texts add links of their own.
+    node = F.when(F.col("doc_id").isNotNull(), F.coalesce("doc", "doc_id")).alias("node")
+    named = rows.select("doc_id", "n", "signature").join(classes, "signature", "left").select("doc_id", "n", node).checkpoint()
+    several = named.groupBy("doc_id").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    joined = named.join(several, "doc_id", "left_semi").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
+    found = connected_components(links.union(joined))
+    return named.join(found, "node", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")
     )
 
 
