@@ -33,6 +33,7 @@ from tiercast.sources.tables import read_table
 
 SLOT_BITS = 16
 BROADCAST_PAIRS = 500_000
+SHORT_SKETCH = 8
 BLOCK_NGRAMS = 1 << 14
 COPIES_PER_TASK = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -240,7 +241,11 @@ def set_links(entries: DataFrame, about: DataFrame, docs: DataFrame, limit: Limi
 
     left = grouped(links)
     mixed = left.groupBy("gram").agg(F.min("x.group").alias("low"), F.max("x.group").alias("high")).where("low <> high").select("gram")
-    open_lists = left.join(mixed, "gram").join(about, F.col("x.doc") == F.col("doc_id")).select("gram", "x", "about").checkpoint()
+    # These rows travel with short sketches; the whole ones are compared once per pair.
+    sketch = F.col("about.sketch")
+    short = folded(sketch, F.least(F.size(sketch), F.lit(SHORT_SKETCH))).alias("sketch")
+    brief = about.select("doc_id", F.struct("about.n", short).alias("about"))
+    open_lists = left.join(mixed, "gram").join(brief, F.col("x.doc") == F.col("doc_id")).select("gram", "x", "about").checkpoint()
     x, y = open_lists.alias("l"), open_lists.toDF("gram", "y", "about").alias("r")
     near = apart & possible("x", "y") & sketches_allow(F.col("l.about"), F.col("r.about"), limit)
     rest = x.join(y, (F.col("l.gram") == F.col("r.gram")) & (F.col("x.doc") < F.col("y.doc")) & near)
