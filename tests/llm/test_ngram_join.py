@@ -55,7 +55,10 @@ def test_table_matches_all_pairs(spark, odd):
 
 
 def test_one_row_stays_and_empty_tables_pass(spark):
-    rows = [(5, "a b c d e f", "x"), (2, "A b c d e f", "y"), (None, "a b c d e f", "z"), (9, None, "v")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
-    assert {r[0] for r in one_document_per_group(spark, docs, "").collect()} == {2, None, 9}
+    rows = [(5, "a b c d e f", "x"), (2, "A b c d e f", "y"), (None, "a b c d e f", "z"), (9, None, "v"), (2, "A b c d e f", "y"), (2, "another text", "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `count.doc` string")
+    out = one_document_per_group(spark, docs, "")
+    assert out.columns == docs.columns
+    assert sorted(tuple(r) for r in out.collect() if r[0]) == [(2, "A b c d e f", "y"), (2, "another text", "w"), (9, None, "v")]
+    assert out.where("doc_id is null").count() == 1
     assert ngram_components(docs.limit(0)).count() == 0

@@ -295,6 +295,15 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_document_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group linked by 80% of five-word shingles, the row with the smallest ``doc_id``."""
-    groups = ngram_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """Of each group linked by 80% of five-word shingles, the document with the smallest ``doc_id``.
+
+    Rows that repeat an id and its text leave one row; different texts under
+    one id all stay with it.  Null and blank texts are linked with nothing and
+    stay, as do rows without an id.
+    """
+    groups = ngram_components(docs)
+    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    kept = docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    again = kept["doc_id"] == repeated["doc_id"]
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
