@@ -77,7 +77,13 @@ def sessionize(
     # Distinct times first: a hash aggregate with map-side combining, so that
     # repeated rows (however many copies of one event) shrink before any
     # user-day is gathered into one task for the anchor windows.
-    times = events.select(*keys, "t").distinct()
+    return sessions_of_times(events.select(*keys, "t").distinct(), max_span_hours, keys)
+
+
+def sessions_of_times(
+    times: DataFrame, max_span_hours: float = DEFAULT_SPAN_HOURS, keys: tuple[str, ...] = ("user", "day")
+) -> DataFrame:
+    """``sessionize`` for times that are distinct already, or nearly so."""
     anchored = assign_anchors(times, max_span_hours, keys)
     sessions = anchored.groupBy(*keys, "start").agg(F.max("t").alias("end"))
     return sessions.withColumn("hours", whole_hours_between(F.col("start"), F.col("end")))

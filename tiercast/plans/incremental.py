@@ -33,7 +33,8 @@ from tiercast.functions.tiers import TIER_COLUMNS, TIERS, classify_tier
 from tiercast.functions.timecols import day_to_date, epoch_millis, to_timestamp, utc_date
 from tiercast.operators.events import event_times
 from tiercast.operators.labels import label_sessions
-from tiercast.operators.sessionize import session_table, sessionize
+from tiercast.operators.sessionize import session_table
+from tiercast.operators.versions import sessions_after_batches
 from tiercast.runtime import new_run_folder
 from tiercast.sources.tables import usage_events
 
@@ -44,19 +45,6 @@ COMMIT_SCHEMA = "batch_id string, seq bigint, attempt string, reported boolean"
 GENERATION_SCHEMA = "number int, folder string"
 
 
-def sessions_as_known(times: DataFrame, batches: DataFrame) -> DataFrame:
-    """``user, day, seq, sessions``: each user-day of ``batches`` as it stood after that batch.
-
-    ``times`` has every time of those user-days with the ``seq`` of the batch
-    that first brought it; ``batches`` has distinct ``user, day, seq``.
-    """
-    after = batches.select(F.col("user").alias("who"), F.col("day").alias("on"), F.col("seq").alias("batch"))
-    known = F.col("user").eqNullSafe(F.col("who")) & (F.col("day") == F.col("on")) & (F.col("seq") <= F.col("batch"))
-    rows = times.join(after, known).select("user", "day", F.col("batch").alias("seq"), "t")
-    sessions = sessionize(rows, keys=("user", "day", "seq"))
-    return sessions.groupBy("user", "day", "seq").agg(F.sort_array(F.collect_list(F.struct("start", "end", "hours"))).alias("sessions"))
-
-
 def revised_sessions(versions: DataFrame, since: int = 0) -> DataFrame:
     """The sessions whose labels a batch can have changed, before and after it.
 
@@ -244,12 +232,17 @@ class IncrementalSessions:
         first = times.join(F.broadcast(numbers), "batch_id").groupBy("user", "day", "t").agg(F.min("seq").alias("seq"))
         self._write_times(first, f"{self.folder()}/times/attempt={attempt}")
 
-        arrived = self._read("times", TIMES_SCHEMA, [attempt])
-        touched = arrived.select("user", "day", "seq").distinct()
-        # At most one number per calendar day, so that only those days' folders are read.
-        days = [r.day for r in touched.select("day").distinct().collect()]
-        stored = self._read("times", TIMES_SCHEMA, self.attempts() + [attempt]).where(F.col("day").isin(days))
-        sessions_as_known(stored, touched).write.mode("errorifexists").parquet(f"{self.folder()}/versions/attempt={attempt}")
+        known = arrived = self._read("times", TIMES_SCHEMA, [attempt])
+        if commits:
+            # At most one number per calendar day, so that only those days' folders are read.
+            days = [r.day for r in arrived.select("day").distinct().collect()]
+            touched = arrived.select(F.col("user").alias("who"), F.col("day").alias("on")).distinct()
+            same_user_day = F.col("user").eqNullSafe(F.col("who")) & (F.col("day") == F.col("on"))
+            stored = self._read("times", TIMES_SCHEMA, self.attempts()).where(F.col("day").isin(days))
+            known = stored.join(touched, same_user_day, "left_semi").unionByName(arrived)
+        sessions = sessions_after_batches(known, since=len(commits)).groupBy("user", "day", "seq")
+        versions = sessions.agg(F.sort_array(F.collect_list(F.struct("start", "end", "hours"))).alias("sessions"))
+        versions.write.mode("errorifexists").parquet(f"{self.folder()}/versions/attempt={attempt}")
 
         if report:
             changes = report_changes(revised_sessions(self.versions(self.attempts() + [attempt]), self.unreported()))
