@@ -10,7 +10,8 @@ sessionized once, and the user's totals as seen on date D are running sums
 of per-version deltas (a version adds its sessions and hours from its cut
 and hands over to the next version at that one's cut).  A user's published
 tier on D is the tier of their totals through D, which is the tier of D's
-latest-ending session.
+latest-ending session.  The final counts are read off the same versions: the
+last one of each user-day, counted from its own day on.
 
 The weekly form is the same computation with every day replaced by the last
 day (Sunday) of its ISO week: week W is first published from the rows that
@@ -27,9 +28,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.tiers import classify_tier
 from tiercast.functions.timecols import day_to_date, epoch_millis, iso_week, iso_year, utc_day
 from tiercast.operators.events import event_times
-from tiercast.operators.reports import tier_at_latest
-from tiercast.operators.sessionize import sessionize
-from tiercast.plans.session_reports import labelled_sessions
+from tiercast.operators.versions import sessions_after_batches
 from tiercast.sources.tables import usage_events
 
 
@@ -42,58 +41,38 @@ def week_end_day(day: Column) -> Column:
     return day + 6 - F.pmod(day + 3, F.lit(7))
 
 
-def _final_status(events: DataFrame, period_end=_same_day) -> DataFrame:
-    labelled = labelled_sessions(event_times(events))
-    per_period = labelled.groupBy("user", period_end(F.col("day")).alias("day")).agg(
-        tier_at_latest(F.col("end"), F.col("cohort_status")).alias("cohort_status")
-    )
-    return per_period.groupBy("day", "cohort_status").agg(F.count(F.lit(1)).alias("final_users"))
-
-
-def _published_status(events: DataFrame, period_end=_same_day) -> DataFrame:
-    t = epoch_millis(events["event_timestamp"], events.schema["event_timestamp"].dataType)
+def _revisions(events: DataFrame, period_end) -> DataFrame:
+    """``day`` (the period's last day), ``cohort_status``, both counts, where either is above 0."""
     arrived = utc_day(epoch_millis(events["ingested_at"], events.schema["ingested_at"].dataType))
-    rows = events.select(events["user"].cast("string").alias("user"), t.alias("t"), arrived.alias("arrived"))
-    rows = rows.withColumn("day", utc_day(F.col("t")))
+    rows = event_times(events.withColumn("arrived", arrived), extra=("arrived",))
     times = rows.groupBy("user", "day", "t").agg(F.min("arrived").alias("arrived"))
-    times = times.withColumn("cut", period_end(F.greatest(F.col("day"), F.col("arrived") - 1)))
-
-    versions = times.select("user", "day", F.col("cut").alias("version")).distinct().alias("v")
-    a = times.alias("a")
-    keys = F.col("a.user").eqNullSafe(F.col("v.user")) & (F.col("a.day") == F.col("v.day")) & (F.col("a.cut") <= F.col("v.version"))
-    versioned = a.join(versions, keys).select(F.col("a.user").alias("user"), F.col("a.day").alias("day"), "v.version", "a.t")
-    per_version = sessionize(versioned, keys=("user", "day", "version")).groupBy("user", "day", "version").agg(
+    cut = period_end(F.greatest(F.col("day"), F.col("arrived") - 1))
+    versions = sessions_after_batches(times.select("user", "day", "t", cut.alias("seq"))).groupBy("user", "day", "seq").agg(
         F.count(F.lit(1)).alias("n"), F.sum("hours").alias("h")
     )
-    nxt = F.lead("version").over(Window.partitionBy("user", "day").orderBy("version"))
-    per_version = per_version.withColumn("next_version", nxt)
-    adds = per_version.select("user", F.col("version").alias("at"), "n", "h", F.lit(False).alias("query"))
-    drops = per_version.where(F.col("next_version").isNotNull()).select(
-        "user", F.col("next_version").alias("at"), (-F.col("n")).alias("n"), (-F.col("h")).alias("h"), F.lit(False).alias("query")
+    following = F.lead("seq").over(Window.partitionBy("user", "day").orderBy("seq"))
+    versions = versions.withColumn("next", following).withColumn("end", period_end(F.col("day")))
+
+    def step(published: bool, at: str, sign: int, counts: Column) -> Column:
+        """A change of the user's totals from period ``at`` on; ``counts`` where they have a session to be counted under."""
+        amounts = [(F.col(c) * sign).alias(c) for c in ("n", "h")]
+        return F.struct(F.lit(published).alias("published"), F.col(at).alias("at"), *amounts, counts.alias("counts"))
+
+    steps = F.array_compact(F.array(
+        step(True, "seq", 1, F.col("seq") == F.col("end")),
+        F.when(F.col("next").isNotNull(), step(True, "next", -1, F.lit(False))),
+        F.when(F.col("next").isNull(), step(False, "end", 1, F.lit(True))),
+    ))
+    changes = versions.select("user", F.inline(steps)).groupBy("user", "published", "at").agg(
+        F.sum("n").alias("n"), F.sum("h").alias("h"), F.bool_or("counts").alias("counts")
     )
-    # One totals query per user and period in which they have a session as first published.
-    queries = per_version.where(F.col("version") == period_end(F.col("day"))).select("user", "version").distinct().select(
-        "user", F.col("version").alias("at"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("h"), F.lit(True).alias("query")
+    through = Window.partitionBy("user", "published").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    tier = classify_tier(F.sum("n").over(through), F.sum("h").over(through))
+    users = changes.select("published", F.col("at").alias("day"), "counts", tier.alias("cohort_status")).where("counts")
+    return users.groupBy("day", "cohort_status").agg(
+        F.count_if(F.col("published")).cast("int").alias("published_users"),
+        F.count_if(~F.col("published")).cast("int").alias("final_users"),
     )
-    through = Window.partitionBy("user").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    totals = adds.unionByName(drops).unionByName(queries).select(
-        "user", "at", "query", F.sum("n").over(through).alias("total_n"), F.sum("h").over(through).alias("total_h")
-    )
-    published = totals.where("query").select(
-        F.col("at").alias("day"), classify_tier(F.col("total_n"), F.col("total_h")).alias("cohort_status")
-    )
-    return published.groupBy("day", "cohort_status").agg(F.count(F.lit(1)).alias("published_users"))
-
-
-def _revisions(events: DataFrame, period_end) -> DataFrame:
-    """``day`` (the period's last day), ``cohort_status``, both counts, where either is above 0."""
-    joined = _published_status(events, period_end).join(_final_status(events, period_end), ["day", "cohort_status"], "full")
-    return joined.select(
-        "day",
-        "cohort_status",
-        F.coalesce("published_users", F.lit(0)).cast("int").alias("published_users"),
-        F.coalesce("final_users", F.lit(0)).cast("int").alias("final_users"),
-    ).where((F.col("published_users") > 0) | (F.col("final_users") > 0))
 
 
 def late_arrival_report_revisions(events: DataFrame) -> DataFrame:
