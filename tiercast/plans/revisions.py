@@ -29,6 +29,7 @@ from tiercast.functions.tiers import classify_tier
 from tiercast.functions.timecols import day_to_date, epoch_millis, iso_week, iso_year, utc_day
 from tiercast.operators.events import event_times
 from tiercast.operators.versions import sessions_after_batches
+from tiercast.runtime import spread_rows
 from tiercast.sources.tables import usage_events
 
 
@@ -47,7 +48,8 @@ def _revisions(events: DataFrame, period_end) -> DataFrame:
     rows = event_times(events.withColumn("arrived", arrived), extra=("arrived",))
     times = rows.groupBy("user", "day", "t").agg(F.min("arrived").alias("arrived"))
     cut = period_end(F.greatest(F.col("day"), F.col("arrived") - 1))
-    versions = sessions_after_batches(times.select("user", "day", "t", cut.alias("seq"))).groupBy("user", "day", "seq").agg(
+    times = spread_rows(times.select("user", "day", "t", cut.alias("seq")), events.count(), "user", "day")
+    versions = sessions_after_batches(times).groupBy("user", "day", "seq").agg(
         F.count(F.lit(1)).alias("n"), F.sum("hours").alias("h")
     )
     following = F.lead("seq").over(Window.partitionBy("user", "day").orderBy("seq"))
