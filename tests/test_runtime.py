@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import at
 from tiercast import runtime
+from tiercast.plans.incremental import IncrementalSessions
 from tiercast.plans.revisions import late_arrival_report_revisions
 from tiercast.runtime import spread_rows
 
@@ -29,6 +30,7 @@ def spreads(monkeypatch):
         seen.append((count, out.rdd.getNumPartitions()))
         return out
 
+    monkeypatch.setattr("tiercast.plans.incremental.spread_rows", noted)
     monkeypatch.setattr("tiercast.plans.revisions.spread_rows", noted)
     return seen
 
@@ -41,3 +43,8 @@ def _events(spark):
 def test_revisions_spread_user_days_by_their_number_of_events(spark, spreads):
     assert [r.published_users for r in late_arrival_report_revisions(_events(spark)).collect()] == [40]
     assert spreads == [(40, 4)]
+
+
+def test_a_merge_spreads_user_days_by_their_number_of_times(spark, spreads, tmp_path):
+    assert IncrementalSessions(spark, str(tmp_path)).merge("first", _events(spark), report=False)
+    assert spreads == [(40, 4)]

@@ -35,7 +35,7 @@ from tiercast.operators.events import event_times
 from tiercast.operators.labels import label_sessions
 from tiercast.operators.sessionize import session_table
 from tiercast.operators.versions import sessions_after_batches
-from tiercast.runtime import new_run_folder
+from tiercast.runtime import new_run_folder, spread_rows
 from tiercast.sources.tables import usage_events
 
 TIMES_SCHEMA = "user string, t bigint, seq bigint, day int"
@@ -233,6 +233,7 @@ class IncrementalSessions:
         self._write_times(first, f"{self.folder()}/times/attempt={attempt}")
 
         known = arrived = self._read("times", TIMES_SCHEMA, [attempt])
+        count = arrived.count()
         if commits:
             # At most one number per calendar day, so that only those days' folders are read.
             days = [r.day for r in arrived.select("day").distinct().collect()]
@@ -240,6 +241,8 @@ class IncrementalSessions:
             same_user_day = F.col("user").eqNullSafe(F.col("who")) & (F.col("day") == F.col("on"))
             stored = self._read("times", TIMES_SCHEMA, self.attempts()).where(F.col("day").isin(days))
             known = stored.join(touched, same_user_day, "left_semi").unionByName(arrived)
+            count += stored.count()
+        known = spread_rows(known, count, "user", "day")
         sessions = sessions_after_batches(known, since=len(commits)).groupBy("user", "day", "seq")
         versions = sessions.agg(F.sort_array(F.collect_list(F.struct("start", "end", "hours"))).alias("sessions"))
         versions.write.mode("errorifexists").parquet(f"{self.folder()}/versions/attempt={attempt}")
