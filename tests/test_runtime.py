@@ -48,3 +48,11 @@ def test_revisions_spread_user_days_by_their_number_of_events(spark, spreads):
 def test_a_merge_spreads_user_days_by_their_number_of_times(spark, spreads, tmp_path):
     assert IncrementalSessions(spark, str(tmp_path)).merge("first", _events(spark), report=False)
     assert spreads == [(40, 4)]
+
+
+def test_changes_spread_versions_by_their_number(spark, spreads, tmp_path):
+    table = IncrementalSessions(spark, str(tmp_path))
+    table.merge("first", _events(spark), report=False)
+    spreads.clear()
+    assert table.changes().count() == 40
+    assert spreads == [(40, 4)]

@@ -56,7 +56,7 @@ def revised_sessions(versions: DataFrame, since: int = 0) -> DataFrame:
     never read again.
     """
     by_version = Window.partitionBy("user", "day").orderBy("seq")
-    counted = versions.select(
+    counted = spread_rows(versions, versions.count(), "user", "day").select(
         "*", F.size("sessions").alias("n"), F.aggregate("sessions", F.lit(0), lambda total, s: total + s["hours"]).alias("h")
     ).select(
         "user", "day", "seq", "sessions",
