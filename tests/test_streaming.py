@@ -92,6 +92,19 @@ def test_dedup_stream_keeps_events_with_equal_or_older_arrival_times(spark, tmp_
     assert sorted(r.event_id for r in table.read().collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_dedup_stream_finds_seen_events_in_its_output_alone(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up deliveries; the rows without an id count as one event.
+    for k, ids in enumerate([[1, None], [None, 2, 1], [2, 3, None]]):
+        rows = [(i, "u", "2025-01-01 00:00", f"2025-01-0{k + 1} 00:00") for i in ids]
+        _batch(spark, rows).coalesce(1).write.parquet(f"{landing}/batch={k}")
+        query, table = start_dedup_stream(_stream(spark, landing), out, ckpt)
+        query.awaitTermination()
+    assert sorted((r.event_id or 0, r.ingested_at.day) for r in table.read().collect()) == [(0, 1), (1, 1), (2, 2), (3, 3)]
+    # No rows are kept in the executors' state store between epochs.
+    assert not (tmp_path / "ckpt" / "state").exists()
+
+
 def test_landing_files_keep_line_numbers_and_bind_by_name(spark, tmp_path):
     # Made-up landing files; the second delivery repeats the first file.
     for delivery in ("d1", "d2"):

@@ -1,12 +1,11 @@
 """Streaming deduplication of event deliveries.
 
-Seen event ids live in the streaming aggregation's state store (keyed by
-event id, partitioned across the cluster and checkpointed), so a
-re-delivery weeks later is still recognised.  The state keeps the first and
-last micro-batch time at which an id was seen; an epoch appends the ids for
-which the two are equal, which are those first seen in it, whatever their
-arrival times are.  Of several deliveries in one micro-batch the earliest
-stands.
+The ids seen so far are those in the committed output, so state and output
+are one record: an event counts as seen exactly when it has been passed on,
+however often the stream stops.  An epoch reduces its rows to the earliest
+delivery of each event and appends those whose id no earlier epoch has, so a
+re-delivery weeks later is still recognised.  Of earlier epochs it reads the
+ids alone, and no executor holds rows between epochs.
 """
 
 from __future__ import annotations
@@ -15,30 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiercast.operators.dedup import first_deliveries
 from tiercast.streaming.epochs import EpochTable
 
 
 def start_dedup_stream(events: DataFrame, output_root: str, checkpoint: str) -> tuple[StreamingQuery, EpochTable]:
-    columns = events.columns
-    others = [c for c in columns if c != "event_id"]
-    seen = events.withColumn("_seen", F.current_timestamp())  # one value per micro-batch, kept for its replay
-    first = seen.groupBy("event_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), F.col("ingested_at")).alias("_row"),
-        F.min("_seen").alias("_first_seen"),
-        F.max("_seen").alias("_last_seen"),
-    )
-    schema = events.select(*columns).schema
-    table = EpochTable(events.sparkSession, output_root, schema)
+    table = EpochTable(events.sparkSession, output_root, events.schema)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if table.is_committed(epoch):
             return
-        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-        table.append(epoch, fresh.select("event_id", *[F.col("_row")[c].alias(c) for c in others]).select(*columns))
+        seen = table.read().select("event_id")
+        fresh = first_deliveries(batch).join(seen, "event_id", "left_anti")
+        # Rows without an id are one event, which the join does not find.
+        fresh = fresh.where(F.col("event_id").isNotNull() | ~seen.where("event_id is null").exists())
+        table.append(epoch, fresh.select(*events.columns))
 
     query = (
-        first.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        events.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
