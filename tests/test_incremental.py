@@ -162,3 +162,19 @@ def test_reports_may_be_skipped_and_caught_up(spark, tmp_path):
     for i, d in enumerate(_dates(events)):
         table.merge(d.isoformat(), events.where(ingest_day(events) == d), report=i % 2 == 1)
         assert normalized(table.report().collect()) == _expected_report(events.where(ingest_day(events) <= d))
+
+
+def test_a_report_needs_no_days_before_the_first_that_a_batch_touched(spark, tmp_path):
+    table = IncrementalSessions(spark, str(tmp_path / "t"))
+    # Made-up arrivals: u1 comes back, then a late event changes an earlier day.
+    batches = [
+        [(1, "u1", "2025-01-01 00:00", "2025-01-01 00:00"), (2, "u1", "2025-01-01 06:00", "2025-01-01 06:00"), (3, None, "2025-01-01 07:00", "2025-01-01 07:00")],
+        [(4, "u1", "2025-01-05 00:00", "2025-01-05 00:00"), (5, "u1", "2025-01-05 04:30", "2025-01-05 04:30")],
+        [(6, "u1", "2025-01-03 00:00", "2025-01-06 00:00"), (7, None, "2025-01-06 00:00", "2025-01-06 00:00")],
+    ]
+    needed = [{(None, 1), ("u1", 1)}, {("u1", 5)}, {(None, 6), ("u1", 3), ("u1", 5)}]
+    for k, rows in enumerate(batches):
+        table.merge(f"b{k}", _events(spark, rows))
+        used = table._versions_from_first_change(table.attempts(), k).select("user", F.day(F.date_from_unix_date("day"))).collect()
+        assert {tuple(r) for r in used} == needed[k]
+        assert normalized(table.report().collect()) == _expected_report(_events(spark, sum(batches[: k + 1], [])))

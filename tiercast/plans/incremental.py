@@ -1,15 +1,17 @@
 """A stored session table that batches of arriving events are merged into.
 
-A generation of the store is a folder with three tables, each written one
+A generation of the store is a folder with four tables, each written one
 attempt at a time, and the commit records that name the attempts that count:
 
-``times/attempt=<a>/day=<d>/``  distinct event times, with the batch that first brought them
+``times/attempt=<a>/``          distinct event times by day, with the batch that first brought them
 ``versions/attempt=<a>/``       the sessions of a user-day after each batch that brought it a new time
 ``report/attempt=<a>/``         by how much each batch changed the daily tier counts
+``totals/attempt=<a>/``         by how much it changed each user's totals, so that the report needs no earlier days
 ``commits/attempt=<a>/``        the batches an attempt applied; written last
 
 A merge reads the stored times of the days its events fall on and writes the
-user-days they touch; nothing else is rewritten.  Readers take the newest
+user-days they touch; nothing else is rewritten.  Files are sorted by day, so
+that Parquet's statistics lead to those days without a folder for each.  Readers take the newest
 version of each user-day and label the sessions.  Every version keeps its
 batch, so the table and the report can be read as they stood after any batch,
 also where many batches were merged at once, and the differences between
@@ -33,7 +35,7 @@ from tiercast.functions.tiers import TIER_COLUMNS, TIERS, classify_tier
 from tiercast.functions.timecols import day_to_date, epoch_millis, to_timestamp, utc_date
 from tiercast.operators.events import event_times
 from tiercast.operators.labels import label_sessions
-from tiercast.operators.sessionize import session_table
+from tiercast.operators.sessionize import session_table, sessions_of_times
 from tiercast.operators.versions import sessions_after_batches
 from tiercast.runtime import new_run_folder, spread_rows
 from tiercast.sources.tables import usage_events
@@ -41,22 +43,15 @@ from tiercast.sources.tables import usage_events
 TIMES_SCHEMA = "user string, t bigint, seq bigint, day int"
 VERSION_SCHEMA = "user string, day int, seq bigint, sessions array<struct<start: bigint, end: bigint, hours: int>>"
 REPORT_SCHEMA = "day int, seq bigint, " + ", ".join(f"{c} bigint" for c in TIER_COLUMNS)
+TOTALS_SCHEMA = "user string, seq bigint, first int, last int, more bigint, more_hours bigint"
 COMMIT_SCHEMA = "batch_id string, seq bigint, attempt string, reported boolean"
 GENERATION_SCHEMA = "number int, folder string"
 
 
-def revised_sessions(versions: DataFrame, since: int = 0) -> DataFrame:
-    """The sessions whose labels a batch can have changed, before and after it.
-
-    For every user and batch from ``since`` on, these are the sessions from
-    the first day the batch touched.  Returns ``user, seq, day, start, end,
-    hours``, whether the session stood ``before`` and ``after`` the batch, and
-    its ``tier_before`` and ``tier_after``.  The totals behind a tier are the
-    user's overall totals less those of later sessions, so earlier days are
-    never read again.
-    """
+def counted_versions(versions: DataFrame) -> DataFrame:
+    """``versions`` with the batch that replaced each and how many sessions and hours it has more than the one before."""
     by_version = Window.partitionBy("user", "day").orderBy("seq")
-    counted = spread_rows(versions, versions.count(), "user", "day").select(
+    return spread_rows(versions, versions.count(), "user", "day").select(
         "*", F.size("sessions").alias("n"), F.aggregate("sessions", F.lit(0), lambda total, s: total + s["hours"]).alias("h")
     ).select(
         "user", "day", "seq", "sessions",
@@ -64,10 +59,29 @@ def revised_sessions(versions: DataFrame, since: int = 0) -> DataFrame:
         (F.col("n") - F.lag("n", 1, 0).over(by_version)).alias("more"),
         (F.col("h") - F.lag("h", 1, 0).over(by_version)).alias("more_hours"),
     )
-    so_far = Window.partitionBy("user").orderBy("seq")
-    touched = counted.groupBy("user", "seq").agg(
+
+
+def total_changes(counted: DataFrame) -> DataFrame:
+    """``user, seq``, the first and last day that batch touched, and the sessions and hours it added to the user's totals."""
+    return counted.groupBy("user", "seq").agg(
         F.min("day").alias("first"), F.max("day").alias("last"), F.sum("more").alias("more"), F.sum("more_hours").alias("more_hours")
-    ).select(
+    )
+
+
+def revised_sessions(versions: DataFrame, since: int = 0, totals: DataFrame | None = None) -> DataFrame:
+    """The sessions whose labels a batch can have changed, before and after it.
+
+    For every user and batch from ``since`` on, these are the sessions from
+    the first day the batch touched.  Returns ``user, seq, day, start, end,
+    hours``, whether the session stood ``before`` and ``after`` the batch, and
+    its ``tier_before`` and ``tier_after``.  The totals behind a tier are the
+    user's overall totals less those of later sessions.  With the
+    ``total_changes`` of all batches as ``totals``, ``versions`` need not hold
+    the days before those a batch from ``since`` on touched.
+    """
+    counted = counted_versions(versions)
+    so_far = Window.partitionBy("user").orderBy("seq")
+    touched = (total_changes(counted) if totals is None else totals).select(
         F.col("user").alias("who"), F.col("seq").alias("batch"), "first",
         F.col("more").alias("new"), F.col("more_hours").alias("new_hours"),
         F.max("last").over(so_far).alias("last"),
@@ -171,8 +185,21 @@ class IncrementalSessions:
         newest = self._through(self.versions(), batch_id).groupBy("user", "day").agg(F.max_by("sessions", "seq").alias("sessions"))
         return session_table(label_sessions(newest.select("user", "day", F.inline("sessions"))), extra=("cohort_status",))
 
+    def _versions_from_first_change(self, attempts: list[str], since: int) -> DataFrame:
+        """Each user's versions of the days from the first one that a batch from ``since`` on touched."""
+        versions = self.versions(attempts)
+        if not since:
+            return versions
+        first = versions.where(F.col("seq") >= since).groupBy(F.col("user").alias("who")).agg(F.min("day").alias("since_day"))
+        earliest = first.agg(F.min("since_day")).first()[0]
+        same_user = F.col("user").eqNullSafe(F.col("who")) & (F.col("day") >= F.col("since_day"))
+        return versions.where(F.col("day") >= F.lit(earliest)).join(first, same_user, "left_semi")
+
+    def _reported_attempts(self) -> list[str]:
+        return sorted({c.attempt for c in self.commits() if c.reported})
+
     def _stored_report(self) -> DataFrame:
-        return self._read("report", REPORT_SCHEMA, sorted({c.attempt for c in self.commits() if c.reported}))
+        return self._read("report", REPORT_SCHEMA, self._reported_attempts())
 
     def report(self, batch_id: str | None = None) -> DataFrame:
         """The daily tier report, by default the newest, else as it stood after a batch."""
@@ -207,8 +234,8 @@ class IncrementalSessions:
     # --- writing --------------------------------------------------------------
 
     def _write_times(self, times: DataFrame, path: str) -> None:
-        # One file per day, and more for a day too large for one task.
-        times.hint("rebalance", F.col("day")).write.mode("errorifexists").partitionBy("day").parquet(path)
+        # A day is in one file, or more when it is too large for one task.
+        times.hint("rebalance", F.col("day")).sortWithinPartitions("day").write.mode("errorifexists").parquet(path)
 
     def merge(self, batch_id: str, rows: DataFrame, user_col: str = "user", time_col: str = "event_timestamp", report: bool = True) -> bool:
         """Apply one batch of events.  Returns False, and changes nothing, when it is committed already."""
@@ -235,7 +262,7 @@ class IncrementalSessions:
         known = arrived = self._read("times", TIMES_SCHEMA, [attempt])
         count = arrived.count()
         if commits:
-            # At most one number per calendar day, so that only those days' folders are read.
+            # At most one number per calendar day, so that only those days' times are read.
             days = [r.day for r in arrived.select("day").distinct().collect()]
             touched = arrived.select(F.col("user").alias("who"), F.col("day").alias("on")).distinct()
             same_user_day = F.col("user").eqNullSafe(F.col("who")) & (F.col("day") == F.col("on"))
@@ -243,12 +270,20 @@ class IncrementalSessions:
             known = stored.join(touched, same_user_day, "left_semi").unionByName(arrived)
             count += stored.count()
         known = spread_rows(known, count, "user", "day")
-        sessions = sessions_after_batches(known, since=len(commits)).groupBy("user", "day", "seq")
-        versions = sessions.agg(F.sort_array(F.collect_list(F.struct("start", "end", "hours"))).alias("sessions"))
+        if len(new) == 1:  # one version of each user-day, from all of its times
+            sessions = sessions_of_times(known).withColumn("seq", F.lit(len(commits)).cast("bigint"))
+        else:
+            sessions = sessions_after_batches(known, since=len(commits))
+        versions = sessions.groupBy("user", "day", "seq").agg(F.sort_array(F.collect_list(F.struct("start", "end", "hours"))).alias("sessions"))
         versions.write.mode("errorifexists").parquet(f"{self.folder()}/versions/attempt={attempt}")
 
         if report:
-            changes = report_changes(revised_sessions(self.versions(self.attempts() + [attempt]), self.unreported()))
+            since = self.unreported()
+            versions = self._versions_from_first_change(self.attempts() + [attempt], since)
+            totals = total_changes(counted_versions(versions)).where(F.col("seq") >= since)
+            totals.write.mode("errorifexists").parquet(f"{self.folder()}/totals/attempt={attempt}")
+            totals = self._read("totals", TOTALS_SCHEMA, self._reported_attempts() + [attempt])
+            changes = report_changes(revised_sessions(versions, since, totals))
             changes.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder()}/report/attempt={attempt}")
         self._write_records(f"{self.folder()}/commits/attempt={attempt}", [(b, seq, attempt, report) for b, seq in new], COMMIT_SCHEMA)
         self._commits = None
@@ -263,6 +298,8 @@ class IncrementalSessions:
         self._write_times(self._read("times", TIMES_SCHEMA, attempts), f"{folder}/times/attempt={attempt}")
         self.versions().write.mode("errorifexists").parquet(f"{folder}/versions/attempt={attempt}")
         self._stored_report().coalesce(1).write.mode("errorifexists").parquet(f"{folder}/report/attempt={attempt}")
+        totals = self._read("totals", TOTALS_SCHEMA, self._reported_attempts())
+        totals.write.mode("errorifexists").parquet(f"{folder}/totals/attempt={attempt}")
         self._write_records(f"{folder}/commits/attempt={attempt}", [(c.batch_id, c.seq, attempt, c.reported) for c in commits], COMMIT_SCHEMA)
         self._write_records(f"{self.root}/generations/attempt={number}", [(number, name)], GENERATION_SCHEMA)
         self._folder = self._commits = None
