@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tiercast.llm.piece_sampling import PieceLattice, TextSampler, decode_pieces, read_model, sample_segmentations, words_of
+from tiercast.llm.piece_sampling import PieceLattice, TextSampler, decode_pieces, read_model, sample_segmentations, sample_together, words_of
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +43,17 @@ def test_rows(spark):
     out = decode_pieces(sample_segmentations(docs, model, 3), model).collect()
     assert [r.text for r in out] == ["some text"] * 6 + ["", ""]
     assert [r.pieces for r in out[:3]] == [r.pieces for r in out[3:6]]
+
+
+def test_texts_sampled_together_keep_their_own_draws(lattice):
+    """Made-up texts: any that share a block get what each gets alone, whatever words stand beside theirs."""
+    texts = ["the cat and the dog", "", "\x01" * 9 + " zthezthethe", "日本語 " * 30, " the", "q" * 3000]
+    alone = []
+    for i, text in enumerate(texts):
+        lattice.load(set(words_of(text)))
+        alone.append(TextSampler(lattice, text, np.random.default_rng(i)).sample(3))
+    lattice.load({word for text in texts for word in words_of(text)})
+    together = sample_together([TextSampler(lattice, text, np.random.default_rng(i)) for i, text in enumerate(texts)], 3)
+    for a, b in zip(alone, together, strict=True):
+        assert [p.tolist() for p, *_ in a] == [p.tolist() for p, *_ in b]
+        assert np.allclose([x[1:] for x in a], [x[1:] for x in b])

@@ -12,10 +12,13 @@ maximum of each such set is drawn directly, so nothing is ever enumerated.
 
 from __future__ import annotations
 
+import functools
 import heapq
+import itertools
 import math
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Generator, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +30,33 @@ from pyspark.sql import functions as F
 from tiercast.sources.tables import read_table
 
 SPACE = "▁"
-# Lone surrogates, which no valid text holds: a U+2581 of the text itself, and the end of a word.
-LITERAL_SPACE_MARK, WORD_END = "\udc81", "\udc82"
+# A U+2581 of the text itself is a lone surrogate, which no valid text holds; words end with a space, which none holds.
+LITERAL_SPACE_MARK, WORD_END = "\udc81", " "
 CODE_BITS = 21
-CHARS_AT_ONCE = 60_000
+CHARS_AT_ONCE = 1_000_000
+MIX = np.uint64(0x9E3779B97F4A7C15)
 SCHEMA = "doc_id bigint, sample int, pieces array<int>, log_prob double, log_inclusion double"
 
 
 def words_of(text: str) -> list[str]:
     """The text's words, each led by the mark of a space; one space before the text is implied."""
-    return [SPACE + part for part in text.replace(SPACE, LITERAL_SPACE_MARK).split(" ")] if text else []
+    return (SPACE + text.replace(SPACE, LITERAL_SPACE_MARK).replace(" ", " " + SPACE)).split(" ") if text else []
 
 
-class PieceLattice:
-    """Chains of piece probabilities for words, one row per character.
+def number_words(text: str, numbers: Mapping[str, int]) -> np.ndarray:
+    words = words_of(text)
+    return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+
 
-    ``cumulative[node, j]`` is the probability that the piece starting at
-    ``node`` has at most ``j + 1`` characters, and ``piece[node, j]`` its id.
-    A character without a piece is written as bytes; its id is minus its code
-    point minus one until the end.
+class PieceLattice:
+    """Chains of piece probabilities for words.
+
+    A node is a character of a word, with ``left`` characters from it to the
+    word's end.  The pieces that fit at a node are its edges, shortest first
+    and from ``edge[node]`` on: ``width`` is an edge's number of characters,
+    ``piece`` its id, ``chance`` its probability and ``cumulative`` that of all
+    edges up to it.  A character without a piece is written as bytes; its id is
+    minus its code point minus one until the end.
     """
 
     def __init__(self, model: bytes):
@@ -70,55 +81,111 @@ class PieceLattice:
                     state = states[key] = len(pieces)
                     pieces.append(0), weights.append(0.0)
             pieces[state], weights[state] = i, 1 / (rank + 1) / total
-        self.keys = np.array(sorted(states), np.int64)
-        self.child = np.array([states[k] for k in self.keys.tolist()], np.int64)
+        self.hash_keys(np.fromiter(states, np.int64, len(states)), np.fromiter(states.values(), np.int64, len(states)))
         self.state_piece, self.state_weight = np.array(pieces, np.int32), np.array(weights)
 
-    def load(self, words: set[str]) -> None:
-        """Make the chains of ``words`` and forget earlier ones."""
-        ordered = sorted(words)
-        lengths = np.fromiter(map(len, ordered), np.int64, len(ordered)) + 1
-        first = np.cumsum(lengths) - lengths
-        self.start = dict(zip(ordered, first.tolist()))
-        codes = np.frombuffer("".join(w + WORD_END for w in ordered).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        weight, self.piece = self.matches(codes)
-        left = np.repeat(first + lengths - 1, lengths) - np.arange(len(codes))
-        self.cumulative = self.chains(weight, left)
-
-    def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weight and id of the piece of each length at each character."""
-        weight, piece = np.zeros((len(codes), self.longest)), np.zeros((len(codes), self.longest), np.int32)
-        at, state = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+    def hash_keys(self, keys: np.ndarray, children: np.ndarray) -> None:
+        """Put each key and its child state into the first free slot from the key's hash on."""
+        self.slot_bits = 3 + len(keys).bit_length()
+        self.slot_key, self.slot_child = np.full(1 << self.slot_bits, -1), np.zeros(1 << self.slot_bits, np.int64)
+        slot = self.slots(keys)
+        while len(keys):
+            free = self.slot_key[slot] < 0
+            self.slot_key[slot[free]] = keys[free]
+            placed = self.slot_key[slot] == keys
+            self.slot_child[slot[placed]] = children[placed]
+            keys, children, slot = keys[~placed], children[~placed], (slot[~placed] + 1) % len(self.slot_key)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * MIX >> np.uint64(64 - self.slot_bits)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``keys`` exist, as their indices, and the child states of those."""
+        slot = self.slots(keys)
+        there = self.slot_key[slot]
+        other = np.flatnonzero((there != keys) & (there >= 0))
+        while len(other):
+            slot[other] = (slot[other] + 1) % len(self.slot_key)
+            there[other] = self.slot_key[slot[other]]
+            other = other[(there[other] != keys[other]) & (there[other] >= 0)]
+        known = np.flatnonzero(there == keys)
+        return known, self.slot_child[slot[known]]
+
+    def load(self, words: Collection[str]) -> None:
+        """Make the chains of the distinct ``words`` and forget earlier ones."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        self.first = np.cumsum(lengths) - lengths
+        self.number = dict(zip(words, range(len(words))))
+        codes = np.frombuffer(WORD_END.join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        self.left = np.repeat(self.first + lengths - 1, lengths) - np.arange(len(codes))
+        self.chain(*self.matches(codes))
+
+    def matches(self, codes: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """Edges per node, and for each width the nodes, ranks among a node's edges, pieces and weights of its edges."""
+        count, found = np.zeros(len(codes), np.int64), []
+        at, state = np.flatnonzero(self.left), 0
+        padded = np.concatenate([codes, np.full(self.longest, ord(WORD_END))])
         for j in range(self.longest):
-            inside = at + j < len(codes)
-            at, state = at[inside], state[inside]
-            key = state << CODE_BITS | codes[at + j]
-            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            known = self.keys[place] == key
-            at, state = at[known], self.child[place[known]]
-            weight[at, j], piece[at, j] = self.state_weight[state], self.state_piece[state]
-        bare = np.flatnonzero(weight[:, 0] == 0)
-        weight[bare, 0], piece[bare, 0] = self.unknown_weight, -codes[bare] - 1
-        return weight, piece
-
-    def chains(self, weight: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Backward sums over all words at once, from their last characters; ``left`` counts a word's characters from each on."""
-        out = np.ones_like(weight)
-        ahead = np.zeros(len(left) + self.longest + 1)
-        ahead[:-self.longest - 1][left == 0] = 1.0
-        order = np.argsort(left, kind="stable")
-        bounds = np.cumsum(np.bincount(left))
-        reach = np.arange(1, self.longest + 1)
-        for low, high in zip(bounds, bounds[1:]):
+            known, state_there = self.find(state << CODE_BITS | padded[at + j])
+            weight = self.state_weight[state_there]
+            whole = np.flatnonzero(weight)
+            node, piece, weight = at[known[whole]], self.state_piece[state_there[whole]], weight[whole]
+            if not j:
+                bare = np.delete(at, known[whole])
+                node = np.concatenate([node, bare])
+                piece = np.concatenate([piece, -codes[bare] - 1])
+                weight = np.concatenate([weight, np.full(len(bare), self.unknown_weight)])
+            at, state = at[known], state_there
+            found.append((node, count[node], piece, weight))
+            count[node] += 1
+            if not len(at):
+                break
+        return count, found
+
+    def chain(self, count: np.ndarray, found: list[tuple[np.ndarray, ...]]) -> None:
+        """Backward sums over all words at once, from their last characters; edges lie in that order, too."""
+        left = self.left
+        order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+        count = count[order]
+        first = np.cumsum(count) - count
+        self.edge = np.empty(len(left), np.int64)
+        self.edge[order] = first
+        size = int(count.sum())
+        self.width, self.piece = np.empty(size, np.int64), np.empty(size, np.int32)
+        ways, target = np.empty(size), np.empty(size, np.int64)
+        for j, (node, rank, piece, weight) in enumerate(found):
+            e = self.edge[node] + rank
+            self.width[e], self.piece[e], ways[e], target[e] = j + 1, piece, weight, node + j + 1
+
+        ahead = np.ones(len(left))
+        bounds = np.cumsum(np.bincount(left, minlength=1))
+        ends = np.append(first, size)[bounds]
+        for low, high, begin, end in zip(bounds.tolist(), bounds[1:].tolist(), ends.tolist(), ends[1:].tolist()):
             nodes = order[low:high]
-            ways = np.cumsum(weight[nodes] * ahead[nodes[:, None] + reach], 1)
-            total = ways[:, -1]
-            out[nodes] = ways / total[:, None]
+            ways[begin:end] *= ahead[target[begin:end]]
+            total = np.add.reduceat(ways[begin:end], first[low:high] - begin)
             ahead[nodes] = total
-            if total.min() < 1e-150:  # only ratios matter from here on
+            if total.min() < 1e-150:  # only ratios within a word matter from here on
                 small = nodes[total < 1e-150]
-                ahead[small[:, None] + np.arange(self.longest + 1)] /= total[total < 1e-150][:, None]
-        return out
+                near = small[:, None] + np.minimum(np.arange(self.longest + 1), left[small][:, None])
+                ahead[near] /= total[total < 1e-150][:, None]
+
+        first, count = first[bounds[0] :], count[bounds[0] :]
+        for rank in range(1, self.longest):
+            e = first[count > rank] + rank
+            ways[e] += ways[e - 1]
+        self.cumulative = ways / np.repeat(ways[first + count - 1], count)
+        self.chance = np.diff(self.cumulative, prepend=0.0)
+        self.chance[first] = self.cumulative[first]
+
+    def choose(self, node: np.ndarray, u: np.ndarray) -> np.ndarray:
+        """The edge of each ``node`` that ``u``, between 0 and 1, falls on."""
+        edge = self.edge[node]
+        missed = np.flatnonzero(self.cumulative[edge] <= u)
+        while len(missed):
+            edge[missed] += 1
+            missed = missed[self.cumulative[edge[missed]] <= u[missed]]
+        return edge
 
     def expand(self, pieces: np.ndarray) -> np.ndarray:
         """Ids with the characters that have no piece written as bytes."""
@@ -134,88 +201,120 @@ class PieceLattice:
         return np.array(out, np.int32)
 
 
+@functools.lru_cache(maxsize=1)
+def lattice_of(model: bytes) -> PieceLattice:
+    """The model's lattice, built once for all tasks of a Python worker."""
+    return PieceLattice(model)
+
+
 class TextSampler:
-    """Segmentations of one text whose words ``lattice`` has loaded; a path is the arrays ``word``, ``node`` and ``width`` of its pieces."""
+    """Segmentations of one text whose words ``lattice`` has loaded.
 
-    def __init__(self, lattice: PieceLattice, text: str, rng: np.random.Generator):
-        parts = words_of(text)
+    ``nodes`` are the lattice's nodes of the text's characters, and ``heads``
+    the places where words begin.  A path is the places where its pieces begin
+    and their edges.
+    """
+
+    def __init__(self, lattice: PieceLattice, text: str, rng: np.random.Generator, numbers: np.ndarray | None = None):
+        """``numbers`` are the places of the text's words among those loaded, if known."""
         self.lattice, self.rng = lattice, rng
-        self.first = np.fromiter(map(lattice.start.__getitem__, parts), np.int64, len(parts))
-        self.end = self.first + np.fromiter(map(len, parts), np.int64, len(parts))
-
-    def draw(self, word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Random pieces from ``node`` to the end of each ``word``."""
-        words, nodes, widths = [], [], []
-        while len(word):
-            u = self.rng.random(len(word))
-            width = (self.lattice.cumulative[node] <= u[:, None]).sum(1) + 1
-            words.append(word), nodes.append(node), widths.append(width)
-            node = node + width
-            more = node < self.end[word]
-            word, node = word[more], node[more]
-        if not words:
-            return (np.zeros(0, np.int64),) * 3
-        word = np.concatenate(words)
-        order = np.argsort(word, kind="stable")
-        return word[order], np.concatenate(nodes)[order], np.concatenate(widths)[order]
-
-    def probability(self, node: np.ndarray, width: np.ndarray) -> np.ndarray:
-        upto = self.lattice.cumulative[node, width - 1]
-        return upto - np.where(width > 1, self.lattice.cumulative[node, width - 2], 0.0)
+        first = lattice.first[number_words(text, lattice.number) if numbers is None else numbers]
+        lengths = lattice.left[first]
+        self.heads = np.cumsum(lengths) - lengths
+        self.nodes = np.repeat(first - self.heads, lengths) + np.arange(lengths.sum())
 
     def sample(self, count: int) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``count`` distinct ``(pieces, log probability, log inclusion probability)``, best first."""
-        empty = (np.zeros(0, np.int64),) * 3
-        # A set: minus its noisy maximum, tie-break, fixed pieces, and the widths barred for the next piece.
-        heap = [(-self.rng.gumbel(), 0, empty, ())]
+        return sample_together([self], count)[0]
+
+    def search(self, count: int) -> Generator[np.ndarray, tuple[np.ndarray, np.ndarray], list[tuple[np.ndarray, float, float]]]:
+        """The steps of ``sample``: yields the places to draw pieces from, each to its word's end, and is sent those pieces."""
+        lattice = self.lattice
+        # A set: minus its noisy maximum, tie-break, fixed pieces, and the edges barred for the next piece.
+        heap = [(-self.rng.gumbel(), 0, (np.zeros(0, np.int64),) * 2, ())]
         found, made = [], 1
         while heap and len(found) < count:
-            top, _, fixed, barred = heapq.heappop(heap)
-            at = len(fixed[0])
-            word, node = (fixed[0][-1], fixed[1][-1] + fixed[2][-1]) if at else (0, self.first[0] if len(self.first) else 0)
-            if at and node == self.end[word]:
-                word += 1
-                node = self.first[word] if word < len(self.first) else 0
-            path = fixed
-            if word < len(self.first):
-                if barred:
-                    widths = np.arange(1, self.lattice.longest + 1)
-                    odds = self.probability(np.full(len(widths), node), widths)
-                    odds[np.array(barred) - 1] = 0
-                    width = int(self.rng.choice(widths, p=odds / odds.sum()))
-                    step = (np.array([word]), np.array([node]), np.array([width]))
-                    path = tuple(np.concatenate(p) for p in zip(path, step))
-                    node += width
-                rest_words = np.arange(word, len(self.first))
-                rest_nodes = self.first[word:].copy()
-                rest_nodes[0] = node
-                open_ = rest_nodes < self.end[word:]
-                path = tuple(np.concatenate(p) for p in zip(path, self.draw(rest_words[open_], rest_nodes[open_])))
-            p = self.probability(path[1], path[2])
+            top, _, path, barred = heapq.heappop(heap)
+            at = len(path[0])
+            place = path[0][-1] + lattice.width[path[1][-1]] if at else 0
+            if barred:
+                first = lattice.edge[self.nodes[place]]
+                near = lattice.cumulative[first : first + lattice.longest]
+                odds = lattice.chance[first : first + np.argmax(near == 1) + 1].copy()
+                odds[np.array(barred) - first] = 0
+                edge = first + int(self.rng.choice(len(odds), p=odds / odds.sum()))
+                path = np.append(path[0], place), np.append(path[1], edge)
+                place += lattice.width[edge]
+            heads = self.heads[np.searchsorted(self.heads, place) :]
+            inside = place < len(self.nodes) and (not len(heads) or heads[0] != place)
+            drawn = yield np.concatenate([[place], heads]) if inside else heads
+            path = tuple(map(np.concatenate, zip(path, drawn)))
+            p = lattice.chance[path[1]]
             logs = np.log(np.maximum(p, 1e-30))
             before = np.concatenate([[0.0], np.cumsum(logs)])
-            found.append((path, float(before[-1])))
+            found.append((path[1], float(before[-1])))
             left = 1 - p[at:]
-            if barred and len(left):
-                left[0] -= self.probability(np.full(len(barred), path[1][at]), np.array(barred)).sum()
+            if barred:
+                left[0] -= lattice.chance[np.array(barred)].sum()
             branches = np.flatnonzero(left > 1e-12)
-            # The maximum of each remaining set is a Gumbel draw held below the one just found.
             noise = before[at:-1][branches] + np.log(left[branches]) + self.rng.gumbel(size=len(branches))
-            maxima = -np.logaddexp(top, -noise)
-            for b in np.argsort(-maxima)[: count + 1 - len(found)]:
+            for b in np.argsort(-noise)[: count + 1 - len(found)]:
                 i = at + int(branches[b])
-                bars = (*(barred if i == at else ()), int(path[2][i]))
-                heapq.heappush(heap, (-float(maxima[b]), made, tuple(x[:i] for x in path), bars))
+                bars = (*(barred if i == at else ()), int(path[1][i]))
+                # The maximum of each remaining set is a Gumbel draw held below the one just found.
+                heapq.heappush(heap, (float(np.logaddexp(top, -noise[b])), made, tuple(x[:i] for x in path), bars))
                 made += 1
         limit = -heap[0][0] if heap else -math.inf
         out = []
-        for path, log_prob in found:
+        for edges, log_prob in found:
             gap = log_prob - limit
             inclusion = 0.0 if gap > 5 else gap if gap < -20 else math.log(-math.expm1(-math.exp(gap)))
-            out.append((self.lattice.expand(self.lattice.piece[path[1], path[2] - 1]), log_prob, inclusion))
+            out.append((lattice.expand(lattice.piece[edges]), log_prob, inclusion))
         return out
 
 
+def draw_together(samplers: list[TextSampler], places: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Random pieces of each sampler's text, from each of its ``places`` to the end of the word there."""
+    lattice = samplers[0].lattice
+    shift = np.cumsum([0, *(len(s.nodes) for s in samplers)]).tolist()
+    nodes = np.concatenate([s.nodes for s in samplers])
+    drawn = np.full(len(nodes), -1)
+    at = np.concatenate([p + low for p, low in zip(places, shift)])
+    bounds = np.cumsum([0, *map(len, places)])
+    while len(at):
+        u = np.empty(len(at))
+        for sampler, low, high in zip(samplers, bounds.tolist(), bounds[1:].tolist()):
+            if low < high:
+                sampler.rng.random(out=u[low:high])
+        node = nodes[at]
+        edge = lattice.choose(node, u)
+        drawn[at] = edge
+        width = lattice.width[edge]
+        more = width < lattice.left[node]
+        at = (at + width)[more]
+        bounds = np.concatenate([[0], np.cumsum(more)])[bounds]
+    out = []
+    for low, high in zip(shift, shift[1:]):
+        begins = np.flatnonzero(drawn[low:high] >= 0)
+        out.append((begins, drawn[low:high][begins]))
+    return out
+
+
+def sample_together(samplers: list[TextSampler], count: int) -> list[list[tuple[np.ndarray, float, float]]]:
+    """What ``sample`` gives for each of ``samplers``, which share a lattice; their pieces are drawn at once."""
+    searches = [s.search(count) for s in samplers]
+    out, sent = [[] for _ in samplers], dict.fromkeys(range(len(samplers)))
+    while sent:
+        asked = {}
+        for i, drawn in sent.items():
+            try:
+                asked[i] = searches[i].send(drawn)
+            except StopIteration as done:
+                out[i] = done.value
+        sent = dict(zip(asked, draw_together([samplers[i] for i in asked], [*asked.values()]))) if asked else {}
+    return out
+
+
 def sample_segmentations(docs: DataFrame, model: bytes, count: int = 2, seed: int = 0) -> DataFrame:
     """Up to ``count`` rows per row of ``docs``: distinct piece sequences that all decode to its text.
 
@@ -227,16 +326,18 @@ def sample_segmentations(docs: DataFrame, model: bytes, count: int = 2, seed: in
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model)
+        lattice = lattice_of(model)
         types = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64()]
         names = ["doc_id", "sample", "pieces", "log_prob", "log_inclusion"]
 
         def sampled(texts: list[tuple[int | None, str]]) -> pa.RecordBatch:
-            lattice.load({word for _, text in texts for word in words_of(text)})
-            rows = []
-            for doc_id, text in texts:
-                rng = np.random.default_rng(xxhash.xxh3_64_intdigest(f"{doc_id} {text}", seed=seed))
-                rows += [(doc_id, i, *sample) for i, sample in enumerate(TextSampler(lattice, text, rng).sample(count))]
+            numbers = defaultdict(itertools.count().__next__)
+            numbered = [number_words(text, numbers) for _, text in texts]
+            lattice.load(numbers)
+            rngs = (np.random.default_rng(xxhash.xxh3_64_intdigest(f"{doc_id} {text}", seed=seed)) for doc_id, text in texts)
+            samplers = [TextSampler(lattice, text, rng, words) for (_, text), rng, words in zip(texts, rngs, numbered)]
+            found = zip(texts, sample_together(samplers, count))
+            rows = [(doc_id, i, *sample) for (doc_id, _), samples in found for i, sample in enumerate(samples)]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         for batch in batches:
