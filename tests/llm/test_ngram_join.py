@@ -1,7 +1,8 @@
 import random
 import re
 
-from tiercast.llm.ngram_join import Limit, linked_documents, ngram_components, one_document_per_group
+from tiercast.llm import ngram_join
+from tiercast.llm.ngram_join import Limit, linked_documents, ngram_components, one_document_per_group, verified
 
 
 def by_hand(rows, size, percent):
@@ -62,3 +63,24 @@ def test_one_row_stays_and_empty_tables_pass(spark):
     assert sorted(tuple(r) for r in out.collect() if r[0]) == [(2, "A b c d e f", "y"), (2, "another text", "w"), (9, None, "v")]
     assert out.where("doc_id is null").count() == 1
     assert ngram_components(docs.limit(0)).count() == 0
+
+
+def test_few_pairs_of_a_large_group_of_edited_copies_are_left_for_the_last_join(spark, monkeypatch):
+    """Made-up copies of one text, edited so much that only some of them reach the limit with each other."""
+    rng, compared = random.Random(5), []
+    words = [f"w{i}" for i in range(350)]
+    rows = []
+    for i in range(300):
+        copy = list(words)
+        for at in rng.sample(range(350), 4):
+            copy[at] = f"e{rng.randint(0, 10**6)}"
+        rows.append((i, " ".join(copy)))
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "verified", counted)
+    out = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), Limit(4, 85)).collect()}
+    assert out == by_hand(rows, 4, 85)
+    assert compared[-1] <= len(rows), compared

@@ -10,13 +10,14 @@ short parity sketches differ in too many slots.  For the pairs left, the
 shared n-grams of all columns are counted block by block and added up.
 
 Documents with equal sets are one row.  The first block starts with one
-partner per n-gram, the list's smallest set, and then another; documents
-thereby linked need no further comparison, which keeps large groups of near
-copies linear.
+partner per n-gram, the list's smallest set, and then a few others, in turns
+as long as these join many; documents thereby linked need no further
+comparison, which keeps large groups of near copies linear.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -36,6 +37,9 @@ BROADCAST_PAIRS = 500_000
 SHORT_SKETCH = 8
 BLOCK_NGRAMS = 1 << 14
 COPIES_PER_TASK = 1000
+PARTNERS = 4
+PAIRS_PER_ROW = 4
+ROWS_PER_LINK = 100
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -232,14 +236,24 @@ def set_links(entries: DataFrame, about: DataFrame, docs: DataFrame, limit: Limi
         rows = listed.join(known, F.col("x.doc") == known["node"], "left")
         return rows.select("gram", F.struct("x.n", "x.doc", "x.at", F.coalesce("component", "x.doc").alias("group")).alias("x"))
 
-    # Heavily edited copies may miss the first partner, so each tries another per n-gram before all are compared.
+    # Heavily edited copies may miss the first partner, so each tries a few others per n-gram before all are compared.
+    # Where many pairs are still open, that is repeated until it joins few.
     apart = F.col("x.group") != F.col("y.group")
-    order = F.xxhash64("x.doc", "gram")
-    other = grouped(links).withColumn("y", F.first("x").over(W.partitionBy("gram").orderBy(order, "x.doc")))
-    pairs = other.where(apart & possible("x", "y")).select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-    links = links.union(verified(pairs.distinct(), about, docs, limit))
-
     left = grouped(links)
+    for turn in itertools.count():
+        in_turn = W.partitionBy("gram").orderBy(F.xxhash64("x.doc", "gram", F.lit(turn)), "x.doc")
+        others = F.array(*[F.lag("x", i).over(in_turn) for i in range(1, PARTNERS + 1)])
+        other = left.withColumn("others", others).select("x", F.explode("others").alias("y")).where(apart & possible("x", "y"))
+        pairs = other.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+        found = verified(pairs.distinct(), about, docs, limit)
+        links = links.union(found)
+        left = grouped(links).checkpoint()
+        lists = left.groupBy("gram", "x.group").agg(F.count("*").cast("double").alias("n")).groupBy("gram")
+        lists = lists.agg(F.sum("n").alias("rows"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+        rows, open_pairs = lists.agg(F.coalesce(F.sum("rows"), F.lit(0.0)), F.coalesce(F.sum("pairs"), F.lit(0.0))).first()
+        if open_pairs <= PAIRS_PER_ROW * rows or found.count() * ROWS_PER_LINK < rows:
+            break
+
     mixed = left.groupBy("gram").agg(F.min("x.group").alias("low"), F.max("x.group").alias("high")).where("low <> high").select("gram")
     # These rows travel with short sketches; the whole ones are compared once per pair.
     sketch = F.col("about.sketch")
